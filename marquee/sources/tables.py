@@ -112,3 +112,28 @@ def read_review_dump(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def read_service_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "service_requests")
+
+
+def _is_local_file(path: str) -> bool:
+    import os
+
+    local = path[len("file:"):] if path.startswith("file:") else path
+    return "://" not in path and os.path.isfile(local)
+
+
+def read_table_stream(
+    spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Read one input table as a stream of appended files, with its fixed schema.
+
+    A table stored as a folder of files is streamed as that folder; a table
+    stored as a single file is streamed from its parent folder with a file-name
+    filter, since a file stream source watches folders.
+    """
+    path = table_path(tables_dir, name)
+    reader = spark.readStream.schema(SCHEMAS[name])
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if _is_local_file(path):
+        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir.rstrip("/"))
+    return reader.parquet(path)
