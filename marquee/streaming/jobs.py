@@ -293,9 +293,8 @@ def stream_daily_rating_counts(
     )
     location = table_location(spark, tables_dir, "stream_daily_rating_counts", root)
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        upsert_partitions(batch.withColumn("part", F.col("day")), location, ["day"], "part")
-
+    n = bucket_count(per_day)
+    write = _keyed_sink(location, ["day"], lambda b: b.withColumn(BUCKET, bucket_of(["day"], n)))
     _run(
         per_day.writeStream.outputMode("update").foreachBatch(write),
         _stream_checkpoint(spark, tables_dir, "daily_rating_counts", root),
