@@ -5,6 +5,8 @@ from .ratings import (
     LEGACY_THRESHOLD,
     POSITIVE_THRESHOLD,
     is_half_star,
+    is_plain_decimal,
+    is_valid_rating_text,
     parsed_rating,
     rating_type,
     sentiment,
@@ -22,6 +24,8 @@ __all__ = [
     "flatten_for_tsv",
     "is_blank",
     "is_half_star",
+    "is_plain_decimal",
+    "is_valid_rating_text",
     "normalized_tag",
     "parsed_rating",
     "percentage",

@@ -13,7 +13,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A plain decimal number with optional surrounding white space.
-PLAIN_DECIMAL = r"^\s*(-?[0-9]+(?:\.[0-9]+)?)\s*$"
+PLAIN_DECIMAL = r"^\s*-?[0-9]+(\.[0-9]+)?\s*$"
+
+# The plain decimal numbers equal to a half star 0.5, 1.0, ..., 5.0: 1 to 4
+# with an optional .0... or .50...; 5 with an optional .0...; 0.50...; leading
+# zeros allowed.  One pattern match decides validity without parsing.
+HALF_STAR_DECIMAL = r"^\s*(0*[1-4](\.(0+|50*))?|0*5(\.0+)?|0+\.50*)\s*$"
 
 # Ratings at or above this value are positive reviews, below it negative.
 POSITIVE_THRESHOLD = 4.0
@@ -28,9 +33,23 @@ def _col(c: Column | str) -> Column:
 
 
 def parsed_rating(text: Column | str = "rating") -> Column:
-    """Raw rating text -> DOUBLE, NULL when it is not a plain decimal number."""
-    number = F.regexp_extract(_col(text), PLAIN_DECIMAL, 1)
-    return F.when(number != "", number.cast("double"))
+    """Raw rating text -> DOUBLE, NULL when it is not a plain decimal number.
+
+    Text that matches the pattern casts exactly (the cast ignores the
+    surrounding white space the pattern allows).
+    """
+    t = _col(text)
+    return F.when(t.rlike(PLAIN_DECIMAL), t.try_cast("double"))
+
+
+def is_plain_decimal(text: Column | str = "rating") -> Column:
+    """True when rating text parses (NULL for NULL text)."""
+    return _col(text).rlike(PLAIN_DECIMAL)
+
+
+def is_valid_rating_text(text: Column | str = "rating") -> Column:
+    """True when rating text parses to a half star 0.5 .. 5.0 (NULL for NULL)."""
+    return _col(text).rlike(HALF_STAR_DECIMAL)
 
 
 def is_half_star(rating: Column | str) -> Column:

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.ratings import POSITIVE_THRESHOLD, is_half_star, parsed_rating, utc_day
+from ..functions.ratings import POSITIVE_THRESHOLD, is_valid_rating_text, utc_day
 from ..functions.text import normalized_tag
 from .catalog import genre_matches
 from .common import bounded_broadcast
@@ -71,16 +71,16 @@ def movie_rating_stats(movies: DataFrame, valid: DataFrame) -> DataFrame:
 
 def classified_for_counts(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Rating rows with ``is_valid`` and ``is_positive`` flags."""
-    value = parsed_rating("rating")
-    flagged = with_catalog_flag(ratings.withColumn("_value", value), movies)
+    flagged = with_catalog_flag(ratings, movies)
     valid = (
         F.col("user_id").isNotNull()
         & F.col("movie_id").isNotNull()
-        & F.coalesce(is_half_star("_value"), F.lit(False))
+        & F.coalesce(is_valid_rating_text("rating"), F.lit(False))
         & F.col("in_catalog")
     )
+    positive = F.col("rating").try_cast("double") >= POSITIVE_THRESHOLD
     return flagged.withColumn("is_valid", valid).withColumn(
-        "is_positive", valid & (F.col("_value") >= POSITIVE_THRESHOLD)
+        "is_positive", F.col("is_valid") & positive
     )
 
 
@@ -128,7 +128,9 @@ def repeated_ratings(ratings: DataFrame) -> DataFrame:
 
 def orphan_references(ratings: DataFrame, tags: DataFrame, movies: DataFrame) -> DataFrame:
     """Per source table and unknown movie id: rows and distinct users."""
-    ids = bounded_broadcast(movies.where(F.col("movie_id").isNotNull()).select("movie_id").distinct())
+    ids = bounded_broadcast(
+        movies.where(F.col("movie_id").isNotNull()).select("movie_id").distinct(), bound=movies
+    )
 
     def orphans(df: DataFrame, source: str) -> DataFrame:
         per_user = (

@@ -120,7 +120,7 @@ def match_genres(terms: DataFrame, movies: DataFrame, term_col: str = "genre") -
         .select("_term", "genres")
     )
     catalog = bounded_broadcast(
-        movies.where(F.col("genres").isNotNull()).select("movie_id", "genres")
+        movies.where(F.col("genres").isNotNull()).select("movie_id", "genres"), bound=movies
     )
     return term_genres.join(catalog, on="genres", how="inner").select(
         F.col("_term").alias(term_col), "movie_id", "genres"

@@ -46,7 +46,7 @@ def tagged_reviews(
     """
     r = _with_ids(ratings).select(*_PAIR, parsed_rating("rating").alias("rating"))
     t = _with_ids(tags).select(*_PAIR, "tag")
-    catalog = bounded_broadcast(movies.select("movie_id", "title", "genres"))
+    catalog = bounded_broadcast(movies.select("movie_id", "title", "genres"), bound=movies)
     pairs = r.join(t, on=_PAIR, how="inner").join(catalog, on="movie_id", how="inner")
     return pairs.select(
         "user_id",
@@ -61,9 +61,10 @@ def tagged_reviews(
 
 def rating_sides(ratings: DataFrame, threshold: float = POSITIVE_THRESHOLD) -> DataFrame:
     """Per (user, movie): number of positive and negative rating rows."""
-    r = parsed_rating("rating")
+    r = F.col("_r")
     return (
         _with_ids(ratings)
+        .select(*_PAIR, parsed_rating("rating").alias("_r"))
         .groupBy(*_PAIR)
         .agg(
             F.count_if(r >= threshold).alias("n_pos"),

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.ratings import is_half_star, parsed_rating
+from ..functions.ratings import is_plain_decimal, is_valid_rating_text, parsed_rating
 from ..functions.text import is_blank
 from .common import bounded_broadcast
 
@@ -30,7 +30,7 @@ def catalog_ids(movies: DataFrame) -> DataFrame:
 
 def with_catalog_flag(df: DataFrame, movies: DataFrame) -> DataFrame:
     """Add boolean ``in_catalog``: whether ``movie_id`` is a catalogue id."""
-    ids = bounded_broadcast(catalog_ids(movies))
+    ids = bounded_broadcast(catalog_ids(movies), bound=movies)
     joined = df.join(ids, on="movie_id", how="left")
     return joined.withColumn("in_catalog", F.coalesce(F.col(_IN_CATALOG), F.lit(False))).drop(
         _IN_CATALOG
@@ -39,7 +39,7 @@ def with_catalog_flag(df: DataFrame, movies: DataFrame) -> DataFrame:
 
 def in_catalog(df: DataFrame, movies: DataFrame) -> DataFrame:
     """Rows whose ``movie_id`` is a catalogue id (semi join; NULL never matches)."""
-    ids = bounded_broadcast(catalog_ids(movies).select("movie_id"))
+    ids = bounded_broadcast(catalog_ids(movies).select("movie_id"), bound=movies)
     return df.join(ids, on="movie_id", how="left_semi")
 
 
@@ -60,8 +60,8 @@ def classify_ratings(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     flagged = with_catalog_flag(parsed, movies)
     reason = (
         F.when(F.col("user_id").isNull() | F.col("movie_id").isNull(), F.lit("missing_id"))
-        .when(F.col("value").isNull(), F.lit("bad_rating"))
-        .when(~is_half_star("value"), F.lit("out_of_range"))
+        .when(~F.coalesce(is_plain_decimal("rating"), F.lit(False)), F.lit("bad_rating"))
+        .when(~is_valid_rating_text("rating"), F.lit("out_of_range"))
         .when(~F.col("in_catalog"), F.lit("unknown_movie"))
     )
     return flagged.withColumn("reason", reason).drop("in_catalog")
@@ -72,13 +72,13 @@ def valid_ratings(ratings: DataFrame, movies: DataFrame) -> DataFrame:
 
     Columns ``user_id, movie_id, rating DOUBLE, rated_at``; repeats are kept.
     """
-    checked = (
-        ratings.where(F.col("user_id").isNotNull() & F.col("movie_id").isNotNull())
-        .withColumn("value", parsed_rating("rating"))
-        .where(is_half_star("value"))
+    checked = ratings.where(
+        F.col("user_id").isNotNull()
+        & F.col("movie_id").isNotNull()
+        & is_valid_rating_text("rating")
     )
     return in_catalog(checked, movies).select(
-        "user_id", "movie_id", F.col("value").alias("rating"), "rated_at"
+        "user_id", "movie_id", F.col("rating").try_cast("double").alias("rating"), "rated_at"
     )
 
 

@@ -35,7 +35,7 @@ def rated_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every rating of a catalogue movie with the movie's title and genres."""
     movies = read_movies(spark, tables_dir)
     ratings = read_ratings(spark, tables_dir)
-    catalog_rows = bounded_broadcast(movies.select("movie_id", "title", "genres"))
+    catalog_rows = bounded_broadcast(movies.select("movie_id", "title", "genres"), bound=movies)
     return ratings.join(catalog_rows, on="movie_id", how="inner").select(
         "user_id",
         "movie_id",
