@@ -6,13 +6,15 @@ repeated rows multiply.  A review is positive when its parsed rating is at or
 above the threshold (4.0), negative below it, and counts for neither side when
 the rating text does not parse.
 
-Counting does not materialise the pairs.  Both sides are first reduced to one
-row per (user, movie) -- positive and negative rating counts on one side, the
-tag count on the other -- and a movie's count is the sum over its pairs of
-``rating count x tag count``.  Each reduction is a partial (map-side)
-aggregation, so a blockbuster movie or a heavy user never sends its raw rows
-through one task, and the join between the two reduced sides reuses their
-(user, movie) partitioning.
+Counting does not materialise the pairs.  The tag side is first reduced to one
+row per (user, movie) with its number of tag rows (a partial, map-side
+aggregation, so the blockbuster's tags collapse before the shuffle); each
+rating row then joins that table once -- it gains a multiplicity instead of
+being repeated -- and a movie's count is the sum of the multiplicities of its
+positive or negative rating rows.  When the reduced tag table is small, Spark
+broadcasts it and the ratings are filtered where they are read, never
+shuffled; when it is not, both sides meet in one sort-merge join on
+(user, movie), whose keys are not skewed.
 """
 
 from __future__ import annotations
@@ -59,21 +61,6 @@ def tagged_reviews(
     )
 
 
-def rating_sides(ratings: DataFrame, threshold: float = POSITIVE_THRESHOLD) -> DataFrame:
-    """Per (user, movie): number of positive and negative rating rows."""
-    r = F.col("_r")
-    return (
-        _with_ids(ratings)
-        .select(*_PAIR, parsed_rating("rating").alias("_r"))
-        .groupBy(*_PAIR)
-        .agg(
-            F.count_if(r >= threshold).alias("n_pos"),
-            F.count_if(r < threshold).alias("n_neg"),
-        )
-        .where((F.col("n_pos") + F.col("n_neg")) > 0)
-    )
-
-
 def tag_multiplicity(tags: DataFrame) -> DataFrame:
     """Per (user, movie): number of tag rows (a NULL tag still pairs)."""
     return _with_ids(tags).groupBy(*_PAIR).agg(F.count(F.lit(1)).alias("n_tags"))
@@ -90,10 +77,12 @@ def sentiment_counts(
     One row per movie with at least one review whose rating parses; one side
     may be 0, never both.  Columns ``movie_id, positive_count, negative_count``.
     """
-    pairs = rating_sides(ratings, threshold).join(tag_multiplicity(tags), on=_PAIR, how="inner")
+    rated = _with_ids(ratings).select(*_PAIR, parsed_rating("rating").alias("_r"))
+    pairs = rated.where(F.col("_r").isNotNull()).join(tag_multiplicity(tags), on=_PAIR, how="inner")
+    weight = F.col("n_tags")
     per_movie = pairs.groupBy("movie_id").agg(
-        F.sum(F.col("n_pos") * F.col("n_tags")).alias("positive_count"),
-        F.sum(F.col("n_neg") * F.col("n_tags")).alias("negative_count"),
+        F.sum(F.when(F.col("_r") >= threshold, weight).otherwise(F.lit(0))).alias("positive_count"),
+        F.sum(F.when(F.col("_r") < threshold, weight).otherwise(F.lit(0))).alias("negative_count"),
     )
     return in_catalog(per_movie, movies)
 
