@@ -295,3 +295,17 @@ def genre_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
         "positive_percentage",
         F.when(total > 0, F.col("positive_count") / total * F.lit(100.0)),
     )
+
+
+def export_genre_reports_json(
+    spark: SparkSession, tables_dir: str, root: str | None = None
+) -> DataFrame:
+    """Write, per genre term, the genre lookup's response -- a JSON array of up
+    to five movie records, best liked first -- as JSON lines; return
+    ``genre, record``."""
+    movies, ratings, tags = _inputs(spark, tables_dir)
+    tops = reports.genre_top_movies(movies, ratings, tags)
+    records = reports.ranked_records(tops, "genre", reports.RECORD_KEYS)
+    location = table_location(spark, tables_dir, "genre_reports_json", root)
+    records.write.mode("overwrite").json(location)
+    return spark.read.schema("genre string, record string").json(location)

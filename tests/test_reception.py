@@ -89,7 +89,30 @@ def test_export_json_records_parse_back(spark, mid_dir):
 
 
 def test_no_cartesian_product_in_genre_plans(spark, mid_dir):
+    import contextlib
+    import io
+
     df = reception.genre_top_movies(spark, mid_dir)
-    plan = df._jdf.queryExecution().executedPlan().toString()
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        df.explain("formatted")
+    plan = buf.getvalue()
     assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
+    assert "BroadcastHashJoin" in plan
     assert rows_of_spark(df) == rows_of_sql(mid_dir, reception.GENRE_TOP_MOVIES_SQL)
+
+
+def test_export_genre_reports_round_trip(spark, mid_dir):
+    got = {r.genre: json.loads(r.record) for r in reception.export_genre_reports_json(spark, mid_dir).collect()}
+    tops: dict[str, list] = {}
+    for r in reception.genre_top_movies(spark, mid_dir).collect():
+        tops.setdefault(r.genre, []).append(r)
+    assert got.keys() == tops.keys()
+    for genre, rows in tops.items():
+        rows.sort(key=lambda r: r.rank)
+        records = got[genre]
+        assert [x["title"] for x in records] == [r.title for r in rows]
+        assert [x["positive_count"] for x in records] == [r.positive_count for r in rows]
+        assert [x["tags"] for x in records] == [list(r.tags) for r in rows]
+        assert all(set(x) == {"title", "genres", "positive_count", "positive_percentage",
+                              "negative_count", "negative_percentage", "tags"} for x in records)
