@@ -22,7 +22,14 @@ from .tables import REVIEW_CORPUS, REVIEW_DUMP
 
 def _csv(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.csv(
-        path, header=True, escape='"', multiLine=True, inferSchema=False, enforceSchema=False
+        path,
+        header=True,
+        escape='"',
+        multiLine=True,
+        inferSchema=False,
+        enforceSchema=False,
+        ignoreLeadingWhiteSpace=False,
+        ignoreTrailingWhiteSpace=False,
     )
 
 
@@ -68,7 +75,15 @@ def read_tags_csv(spark: SparkSession, path: str) -> DataFrame:
 
 def read_labeled_reviews_tsv(spark: SparkSession, path: str) -> DataFrame:
     """Tab-separated ``id, document, label`` with a header and no quoting."""
-    raw = spark.read.csv(path, sep="\t", header=True, quote="", inferSchema=False)
+    raw = spark.read.csv(
+        path,
+        sep="\t",
+        header=True,
+        quote="",
+        inferSchema=False,
+        ignoreLeadingWhiteSpace=False,
+        ignoreTrailingWhiteSpace=False,
+    )
     return raw.select(
         F.col("id").try_cast("bigint").alias("id"),
         F.col("document"),
