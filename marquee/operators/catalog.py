@@ -31,6 +31,11 @@ def title_owners(movies: DataFrame) -> DataFrame:
     )
 
 
+def movie_tags(tags: DataFrame, movies: DataFrame) -> DataFrame:
+    """Tag rows on the chosen movies, from any user (a semi join)."""
+    return tags.join(movies.select("movie_id"), on="movie_id", how="left_semi")
+
+
 def tag_samples(movies: DataFrame, tags: DataFrame, n: int = SAMPLE_TAGS) -> DataFrame:
     """Every catalogue movie with up to ``n`` tags, taking tag rows with a
     non-NULL tag ordered by ``user_id`` then ``tag`` (code-point order).

@@ -231,3 +231,15 @@ def test_request_parsing(spark):
     assert got[7].user_id == -7 and got[7].reason is None
     assert got[8].reason == "missing_field"
     assert got[9].genre == "" and got[9].reason is None
+
+
+def test_selectors(spark, ratings, movies, tags):
+    assert {r.movie_id for r in reports.filter_by_title(movies, "Alpha (1990)").collect()} == {1, 3}
+    by_genre = {(r.genre, r.movie_id) for r in reports.filter_by_genre(movies, ["Noir", "War"]).collect()}
+    assert by_genre == {("Noir", 1), ("War", 3)}
+    assert {r.user_id for r in users.user_ratings(ratings, [10, 16]).collect()} == {10, 16}
+    wanted = spark.createDataFrame([(13,), (13,)], "id bigint")
+    assert users.user_ratings(ratings, wanted).count() == 1
+    assert {r.user_id for r in users.user_rating_tendency(ratings, users=[11]).collect()} == {11}
+    chosen = movies.where(F.col("movie_id").isin(4, 5))
+    assert catalog.movie_tags(tags, chosen).count() == 2
