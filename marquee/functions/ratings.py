@@ -12,13 +12,17 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# White space around rating text: space, tab, line feed, carriage return, form
+# feed and vertical tab.
+SPACE = r"[ \t\n\r\f\x0B]"
+
 # A plain decimal number with optional surrounding white space.
-PLAIN_DECIMAL = r"^\s*-?[0-9]+(\.[0-9]+)?\s*$"
+PLAIN_DECIMAL = rf"^{SPACE}*-?[0-9]+(\.[0-9]+)?{SPACE}*$"
 
 # The plain decimal numbers equal to a half star 0.5, 1.0, ..., 5.0: 1 to 4
 # with an optional .0... or .50...; 5 with an optional .0...; 0.50...; leading
 # zeros allowed.  One pattern match decides validity without parsing.
-HALF_STAR_DECIMAL = r"^\s*(0*[1-4](\.(0+|50*))?|0*5(\.0+)?|0+\.50*)\s*$"
+HALF_STAR_DECIMAL = rf"^{SPACE}*(0*[1-4](\.(0+|50*))?|0*5(\.0+)?|0+\.50*){SPACE}*$"
 
 # Ratings at or above this value are positive reviews, below it negative.
 POSITIVE_THRESHOLD = 4.0

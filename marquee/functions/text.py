@@ -9,8 +9,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Leading or trailing ASCII white space (space, tab, line breaks, vertical tab, form feed).
-_EDGE_SPACE = r"^\s+|\s+$"
+from .ratings import SPACE
+
+# Leading or trailing white space (space, tab, line breaks, form feed, vertical tab).
+_EDGE_SPACE = rf"^{SPACE}+|{SPACE}+$"
 
 
 def _col(c: Column | str) -> Column:

@@ -10,8 +10,12 @@ independently.
 """
 
 # Raw rating text -> DOUBLE: trimmed, a plain decimal number, else NULL.
+# White space around rating and tag text, as a regular-expression class.
+SPACE = r"[ \t\n\r\f\x0B]"
+
 PARSED_RATING = (
-    r"CAST(NULLIF(regexp_extract(rating, '^\s*(-?[0-9]+(?:\.[0-9]+)?)\s*$', 1), '') AS DOUBLE)"
+    "CAST(NULLIF(regexp_extract(rating, "
+    + f"'^{SPACE}*(-?[0-9]+(?:\\.[0-9]+)?){SPACE}*$', 1), '') AS DOUBLE)"
 )
 
 # A parsed rating that is one of the half stars 0.5 .. 5.0.

@@ -21,7 +21,7 @@ from ..sources import (
     table_location,
     write_table,
 )
-from ._sql import HALF_STAR, PARSED_RATING, VALID_RATINGS_CTE
+from ._sql import HALF_STAR, PARSED_RATING, SPACE, VALID_RATINGS_CTE
 
 
 class RowCountMismatch(RuntimeError):
@@ -134,9 +134,9 @@ def current_ratings(spark: SparkSession, tables_dir: str, root: str | None = Non
 
 # --- tags ------------------------------------------------------------------------
 
-LOAD_TAGS_SQL = r"""
+LOAD_TAGS_SQL = f"""
 SELECT user_id, movie_id, tag, tagged_at FROM movie_tags
-WHERE tag IS NOT NULL AND regexp_replace(tag, '^\s+|\s+$', '', 'g') <> ''
+WHERE tag IS NOT NULL AND regexp_replace(tag, '^{SPACE}+|{SPACE}+$', '', 'g') <> ''
   AND movie_id IN (SELECT movie_id FROM movie_catalog)
 """
 
