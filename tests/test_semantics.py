@@ -243,3 +243,30 @@ def test_selectors(spark, ratings, movies, tags):
     assert {r.user_id for r in users.user_rating_tendency(ratings, users=[11]).collect()} == {11}
     chosen = movies.where(F.col("movie_id").isin(4, 5))
     assert catalog.movie_tags(tags, chosen).count() == 2
+
+
+def test_unseen_candidates_and_seen_pairs(spark):
+    movies = spark.createDataFrame(
+        [(1, "A", "X"), (2, "B", "X"), (3, "C", "X"), (4, "D", "Y")], "movie_id bigint, title string, genres string"
+    )
+    rows = spark.createDataFrame(
+        [(1, 1, "5"), (1, 1, "5"), (1, 2, None), (1, 4, "3"), (2, 4, "1")],
+        "user_id bigint, movie_id bigint, rating string",
+    )
+    assert {tuple(r) for r in users.seen_pairs(rows).collect()} == {(1, 1), (1, 2), (1, 4), (2, 4)}
+    seeds = users.seeds_with_seen(rows, movies)
+    got = {(r.user_id, r.movie_id) for r in users.unseen_candidates(seeds, movies).collect()}
+    assert got == {(1, 3)}
+
+
+def test_review_by_id(spark):
+    from marquee.operators import reviews
+
+    # Made-up labelled reviews.
+    corpus = spark.createDataFrame(
+        [(7, "good", 1), (8, "bad", 0), (9, None, None)], "id bigint, document string, label int"
+    )
+    assert [tuple(r) for r in reviews.review_by_id(corpus, 7).collect()] == [(7, "good", 1)]
+    assert reviews.review_by_id(corpus, 7, label=0).count() == 0
+    assert [tuple(r) for r in reviews.reviews_with_label(corpus, 0).collect()] == [(8, "bad", 0)]
+    assert {r.label: r.n_reviews for r in reviews.label_counts(corpus).collect()} == {1: 1, 0: 1, None: 1}
