@@ -84,8 +84,12 @@ def flat_review_dump(records: DataFrame) -> DataFrame:
 
 
 def reviews_in_batch(reviews: DataFrame, records: DataFrame) -> DataFrame:
-    """Labelled-corpus reviews whose id occurs in the raw records, each once."""
-    ids = records.where(F.col("id").isNotNull()).select("id")
+    """Labelled-corpus reviews whose id occurs in the raw records, each once.
+
+    The record ids are de-duplicated first (a partial aggregation), so an id
+    repeated by many records never meets the join as one hot key.
+    """
+    ids = records.where(F.col("id").isNotNull()).select("id").distinct()
     return reviews.join(ids, on="id", how="left_semi").select("id", "document", "label")
 
 
