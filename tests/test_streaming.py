@@ -92,3 +92,37 @@ def test_windowed_counts_are_hourly(spark, mid_dir, tmp_path):
     for r in got:
         assert (r.window_end - r.window_start).total_seconds() == 3600
         assert 0 <= r.n_valid <= r.n_rows
+
+
+def test_upsert_survives_a_failed_batch(spark, mid_dir, tmp_path, monkeypatch):
+    """A micro-batch that fails after writing part of its output is replayed on
+    restart; upserts carry full values, so nothing is counted twice."""
+    from marquee.streaming import upsert
+
+    real = upsert.upsert_partitions
+    calls = {"n": 0}
+
+    def flaky(updates, location, keys, partition_col):
+        merged = real(updates, location, keys, partition_col)
+        calls["n"] += 1
+        if calls["n"] == 2:
+            raise RuntimeError("simulated failure after the pair table was written")
+        return merged
+
+    tables = tmp_path / "tables"
+    tables.mkdir()
+    shutil.copy(os.path.join(mid_dir, "movie_catalog.parquet"), tables)
+    for name in ("movie_ratings", "movie_tags"):
+        folder = tables / f"{name}.parquet"
+        folder.mkdir()
+        for path, piece in _split(os.path.join(mid_dir, f"{name}.parquet"), str(folder), PARTS):
+            pq.write_table(piece, path)
+
+    monkeypatch.setattr(jobs, "upsert_partitions", flaky)
+    root = str(tmp_path / "store")
+    with pytest.raises(Exception):
+        jobs.stream_sentiment_counts(spark, str(tables), root=root, max_files_per_trigger=1)
+    assert calls["n"] == 2
+    monkeypatch.setattr(jobs, "upsert_partitions", real)
+    final = jobs.stream_sentiment_counts(spark, str(tables), root=root, max_files_per_trigger=1)
+    assert rows_of_spark(final) == rows_of_sql(mid_dir, reception.SENTIMENT_COUNTS_SQL)
