@@ -14,4 +14,12 @@ Layout:
 * ``streaming`` - Structured Streaming versions of the incremental jobs.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
+# Ship the package's own Python functions (the pandas UDFs) to executors by
+# value, so a job runs whether or not the package is installed on the workers.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __all__ = ["sources", "functions", "operators", "plans", "streaming"]
