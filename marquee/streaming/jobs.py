@@ -315,10 +315,14 @@ def stream_windowed_rating_counts(
     lateness: str = "1 day",
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Final hourly rating counts by event time: a window is written once the
-    watermark (latest ``rated_at`` seen minus ``lateness``) passes its end, and
-    rows arriving after that are dropped.  Columns ``window_start,
-    window_end, n_rows, n_valid``."""
+    """Final hourly rating counts by event time.
+
+    A window is written once, when the watermark (latest ``rated_at`` seen
+    minus ``lateness``) passes its end; rows that arrive after their window was
+    written are dropped, never written as a second row.  Rows within the
+    allowance are always counted.  Columns ``window_start, window_end, n_rows,
+    n_valid``.
+    """
     movies = read_movies(spark, tables_dir)
     stream = read_table_stream(spark, tables_dir, "movie_ratings", max_files_per_trigger)
     flagged = activity.classified_for_counts(stream, movies)

@@ -126,3 +126,37 @@ def test_upsert_survives_a_failed_batch(spark, mid_dir, tmp_path, monkeypatch):
     monkeypatch.setattr(jobs, "upsert_partitions", real)
     final = jobs.stream_sentiment_counts(spark, str(tables), root=root, max_files_per_trigger=1)
     assert rows_of_spark(final) == rows_of_sql(mid_dir, reception.SENTIMENT_COUNTS_SQL)
+
+
+def test_windowed_counts_drop_rows_later_than_the_allowance(spark, tmp_path):
+    import datetime as dt
+
+    import pandas as pd
+
+    # Made-up ratings in three files, streamed one file per micro-batch.
+    tables = tmp_path / "tables"
+    (tables / "movie_ratings.parquet").mkdir(parents=True)
+    spark.createDataFrame([(1, "A", "X")], "movie_id bigint, title string, genres string").toPandas().to_parquet(
+        tables / "movie_catalog.parquet"
+    )
+    base = dt.datetime(2021, 3, 1, 10, 0)
+    batches = [
+        [(1, 1, "4.0", base), (2, 1, "3.0", base + dt.timedelta(minutes=10))],
+        [(3, 1, "5.0", base + dt.timedelta(days=3))],  # moves the watermark to day 2
+        [(5, 1, "1.0", base + dt.timedelta(days=3, minutes=5))],  # the 10:00 window is emitted
+        [(4, 1, "2.0", base + dt.timedelta(minutes=20))],  # too late: dropped
+    ]
+    for i, rows in enumerate(batches):
+        frame = pd.DataFrame(rows, columns=["user_id", "movie_id", "rating", "rated_at"])
+        frame["rated_at"] = pd.to_datetime(frame["rated_at"]).dt.tz_localize("UTC").astype("datetime64[us, UTC]")
+        path = tables / "movie_ratings.parquet" / f"part-{i}.parquet"
+        frame.to_parquet(path)
+        # Files are taken in modification-time order: make the arrival order explicit.
+        os.utime(path, (1_600_000_000 + 100 * i, 1_600_000_000 + 100 * i))
+    got = jobs.stream_windowed_rating_counts(
+        spark, str(tables), root=str(tmp_path / "store"), max_files_per_trigger=1
+    ).collect()
+    counts = {r.window_start: r.n_rows for r in got}
+    # The 10:00 window is final once the watermark passes it: the row at 10:20
+    # arriving afterwards is too late and is dropped.
+    assert counts == {base: 2}
