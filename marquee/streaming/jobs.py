@@ -40,7 +40,15 @@ from ..sources import (
     write_table,
 )
 from ..sources.tables import read_table_stream
-from .upsert import BUCKET, bucket_count, bucket_of, read_or_none, upsert_partitions
+from .upsert import (
+    BUCKET,
+    add_deltas,
+    bucket_count,
+    bucket_of,
+    read_or_none,
+    replace_values,
+    upsert_partitions,
+)
 
 BATCH = "batch_id"
 # 2024-01-01 00:00:00 UTC in epoch seconds: rows before it form the first load
@@ -184,10 +192,15 @@ def stream_sentiment_counts(
     ratings and tags arrive, whichever of a pair arrives first.
 
     Both streams feed one aggregation per (user, movie): positive and negative
-    rating rows and tag rows.  Each micro-batch upserts the updated pairs, then
-    recomputes the counts of the movies in the touched buckets from the pair
-    table: a movie's count is the sum of ``rating rows x tag rows`` over its
-    pairs.
+    rating rows and tag rows, so the state holds each pair's totals.  A movie's
+    counts are the sums of ``rating rows x tag rows`` over its pairs.  Each
+    micro-batch replaces the updated pairs in a pair table bucketed by
+    (user, movie) -- balanced however popular a movie is -- recording each
+    pair's previous totals; the change of each pair's contribution is summed
+    per movie (a partial aggregation, so the blockbuster collapses map-side)
+    and added to the per-movie counts.  Both tables remember the batch that
+    last changed a row and the values it replaced, so a replayed batch
+    recomputes the same change instead of applying it twice.
     """
     movies = read_movies(spark, tables_dir)
     r = parsed_rating("rating")
@@ -215,18 +228,22 @@ def stream_sentiment_counts(
     count_loc = table_location(spark, tables_dir, "stream_sentiment_counts", root)
     n = bucket_count(pairs)
 
+    pair_keys = ["user_id", "movie_id"]
+    pair_values = ["n_pos", "n_neg", "n_tags"]
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        keyed = batch.withColumn(BUCKET, bucket_of(["movie_id"], n))
-        merged = upsert_partitions(keyed, pair_loc, ["user_id", "movie_id"], BUCKET)
-        counts = merged.groupBy(BUCKET, "movie_id").agg(
-            F.sum(F.col("n_pos") * F.col("n_tags")).alias("positive_count"),
-            F.sum(F.col("n_neg") * F.col("n_tags")).alias("negative_count"),
-        )
-        (
-            counts.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BUCKET)
-            .parquet(count_loc)
+        keyed = batch.withColumn(BUCKET, bucket_of(pair_keys, n))
+        changed = replace_values(keyed, pair_loc, pair_keys, pair_values, batch_id, BUCKET)
+        deltas = changed.groupBy("movie_id").agg(
+            F.sum(F.col("n_pos") * F.col("n_tags") - F.col("prev_n_pos") * F.col("prev_n_tags")).alias(
+                "positive_count"
+            ),
+            F.sum(F.col("n_neg") * F.col("n_tags") - F.col("prev_n_neg") * F.col("prev_n_tags")).alias(
+                "negative_count"
+            ),
+        ).withColumn(BUCKET, bucket_of(["movie_id"], n))
+        add_deltas(
+            deltas, count_loc, ["movie_id"], ["positive_count", "negative_count"], batch_id, BUCKET
         )
 
     _run(

@@ -77,3 +77,99 @@ def upsert_partitions(
         .parquet(location)
     )
     return merged
+
+
+# Batch that last changed a row, and the prefix of the values it replaced.
+VERSION = "batch_id"
+PREVIOUS = "prev_"
+
+
+def _base_values(
+    spark: SparkSession,
+    updates: DataFrame,
+    location: str,
+    keys: Sequence[str],
+    values: Sequence[str],
+    batch_id: int,
+    partition_col: str,
+) -> DataFrame | None:
+    """Stored values of the updated keys as they were before ``batch_id``.
+
+    A row already changed by this same batch (a replay after a failure) keeps
+    the values it replaced, so those are used instead of the current ones.
+    """
+    existing = read_or_none(spark, location)
+    if existing is None:
+        return None
+    touched = [r[0] for r in updates.select(partition_col).distinct().collect()]
+    replay = F.col(VERSION) == F.lit(batch_id)
+    return (
+        existing.where(F.col(partition_col).isin(touched))
+        .join(updates.select(*keys), on=list(keys), how="left_semi")
+        .select(
+            *keys,
+            *[
+                F.when(replay, F.col(f"{PREVIOUS}{v}")).otherwise(F.col(v)).alias(f"_base_{v}")
+                for v in values
+            ],
+        )
+    )
+
+
+def _with_base(updates: DataFrame, base: DataFrame | None, keys, values) -> DataFrame:
+    if base is None:
+        return updates.select("*", *[F.lit(0).cast("long").alias(f"_base_{v}") for v in values])
+    joined = updates.join(base, on=list(keys), how="left")
+    for v in values:
+        joined = joined.withColumn(f"_base_{v}", F.coalesce(F.col(f"_base_{v}"), F.lit(0)).cast("long"))
+    return joined
+
+
+def replace_values(
+    updates: DataFrame,
+    location: str,
+    keys: Sequence[str],
+    values: Sequence[str],
+    batch_id: int,
+    partition_col: str,
+) -> DataFrame:
+    """Upsert full new ``values`` per key, recording the values they replace
+    (``prev_<value>``) and the batch that changed them; returns just the
+    changed rows, so a caller can derive what changed."""
+    spark = updates.sparkSession
+    base = _base_values(spark, updates, location, keys, values, batch_id, partition_col)
+    rows = _with_base(updates, base, keys, values).select(
+        *keys,
+        partition_col,
+        *[F.col(v).cast("long").alias(v) for v in values],
+        F.lit(batch_id).cast("long").alias(VERSION),
+        *[F.col(f"_base_{v}").alias(f"{PREVIOUS}{v}") for v in values],
+    )
+    # Materialise the new rows before their partitions are rewritten: they are
+    # computed from the rows being replaced.
+    rows = rows.checkpoint(eager=True)
+    upsert_partitions(rows, location, keys, partition_col)
+    return rows
+
+
+def add_deltas(
+    deltas: DataFrame,
+    location: str,
+    keys: Sequence[str],
+    values: Sequence[str],
+    batch_id: int,
+    partition_col: str,
+) -> DataFrame:
+    """Add per-key ``values`` deltas to the stored totals, exactly once per
+    batch: a replayed batch starts again from the totals it replaced."""
+    spark = deltas.sparkSession
+    base = _base_values(spark, deltas, location, keys, values, batch_id, partition_col)
+    rows = _with_base(deltas, base, keys, values).select(
+        *keys,
+        partition_col,
+        *[(F.col(f"_base_{v}") + F.col(v)).cast("long").alias(v) for v in values],
+        F.lit(batch_id).cast("long").alias(VERSION),
+        *[F.col(f"_base_{v}").alias(f"{PREVIOUS}{v}") for v in values],
+    ).checkpoint(eager=True)
+    upsert_partitions(rows, location, keys, partition_col)
+    return rows

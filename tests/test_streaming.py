@@ -118,12 +118,12 @@ def test_upsert_survives_a_failed_batch(spark, mid_dir, tmp_path, monkeypatch):
         for path, piece in _split(os.path.join(mid_dir, f"{name}.parquet"), str(folder), PARTS):
             pq.write_table(piece, path)
 
-    monkeypatch.setattr(jobs, "upsert_partitions", flaky)
+    monkeypatch.setattr(upsert, "upsert_partitions", flaky)
     root = str(tmp_path / "store")
     with pytest.raises(Exception):
         jobs.stream_sentiment_counts(spark, str(tables), root=root, max_files_per_trigger=1)
     assert calls["n"] == 2
-    monkeypatch.setattr(jobs, "upsert_partitions", real)
+    monkeypatch.setattr(upsert, "upsert_partitions", real)
     final = jobs.stream_sentiment_counts(spark, str(tables), root=root, max_files_per_trigger=1)
     assert rows_of_spark(final) == rows_of_sql(mid_dir, reception.SENTIMENT_COUNTS_SQL)
 
