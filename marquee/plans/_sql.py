@@ -1,6 +1,6 @@
-"""SQL fragments shared by the reference SQL of the jobs.
+"""SQL fragments shared by the jobs' SQL statements of their results.
 
-The reference SQL states what a job returns in plain relational terms, over
+Each job's ``*_SQL`` constant states what the job returns in plain relational terms, over
 views named after the input tables (``movie_catalog``, ``movie_ratings``,
 ``movie_tags``, ``review_corpus``, ``review_dump``, ``service_requests``).  It is
 written for DuckDB and used by the test suite to check the Spark jobs; it

@@ -1,4 +1,4 @@
-"""Reception jobs against their reference SQL, on the regular and the odd tables."""
+"""Reception jobs against the SQL that states their results, on the regular and the odd tables."""
 
 from __future__ import annotations
 

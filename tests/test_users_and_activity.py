@@ -1,4 +1,4 @@
-"""User and activity jobs against their reference SQL."""
+"""User and activity jobs against the SQL that states their results."""
 
 from __future__ import annotations
 
