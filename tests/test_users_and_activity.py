@@ -92,14 +92,14 @@ def test_tag_vocabulary_folds_spellings(spark):
 
     # Made-up tags: case, padding and a decomposed accent fold together.
     df = spark.createDataFrame(
-        [(1, 10, "Funny"), (2, 10, "  funny"), (3, 11, "FUNNY "), (1, 12, "crème"),
-         (2, 12, "crème"), (3, 12, "sci fi"), (3, 12, "sci-fi"), (4, 13, "   "), (4, 13, None)],
+        [(1, 10, "Funny"), (2, 10, "  funny"), (3, 11, "FUNNY "), (1, 12, "cr\u00e8me"),
+         (2, 12, "Cre\u0300me"), (3, 12, "sci fi"), (3, 12, "sci-fi"), (4, 13, "   "), (4, 13, None)],
         "user_id bigint, movie_id bigint, tag string",
     )
     got = {r.tag: (r.n_rows, r.n_movies, r.n_users) for r in tag_vocabulary(df).collect()}
     assert got == {
         "funny": (3, 2, 3),
-        "crème": (2, 1, 2),
+        "cr\u00e8me": (2, 1, 2),
         "sci fi": (1, 1, 1),
         "sci-fi": (1, 1, 1),
     }
