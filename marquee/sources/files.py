@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from .tables import REVIEW_CORPUS, REVIEW_DUMP
 
@@ -95,12 +96,11 @@ def read_review_json(spark: SparkSession, path: str, multi_line: bool = True) ->
     """JSON review records (an object or an array of objects per file).
 
     The fixed schema is applied at the source instead of being inferred, so a
-    file that happens to lack a field still yields every column.
+    file that happens to lack a field still yields every column.  ``source_file``
+    is the name of the file a record came from.
     """
-    schema = REVIEW_DUMP
-    if "source_file" in schema.fieldNames():
-        schema = type(schema)([f for f in schema.fields if f.name != "source_file"])
-    raw = spark.read.json(path, schema=schema, multiLine=multi_line)
+    record_fields = [f for f in REVIEW_DUMP.fields if f.name != "source_file"]
+    raw = spark.read.json(path, schema=StructType(record_fields), multiLine=multi_line)
     with_file = raw.withColumn(
         "source_file", F.regexp_extract(F.col("_metadata.file_path"), r"([^/]*)$", 1)
     )
