@@ -106,3 +106,15 @@ def approx_distinct_raters_by_genre(spark: SparkSession, tables_dir: str) -> Dat
     movies = read_movies(spark, tables_dir)
     valid = validation.valid_ratings(read_ratings(spark, tables_dir), movies)
     return activity.distinct_raters_by_genre(valid, movies)
+
+
+# Jobs of this module, runnable by name (``python -m marquee JOB ...``).
+JOBS = (
+    "movie_rating_stats",
+    "daily_rating_counts",
+    "repeated_ratings",
+    "orphan_references",
+    "tag_vocabulary",
+    "approx_movie_rating_quantiles",
+    "approx_distinct_raters_by_genre",
+)

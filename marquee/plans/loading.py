@@ -246,3 +246,18 @@ def load_service_requests(spark: SparkSession, tables_dir: str, root: str | None
     )
     _check_accounted(raw, parsed, quarantined)
     return parsed
+
+
+# Jobs of this module, runnable by name (``python -m marquee JOB ...``).
+JOBS = (
+    "load_movie_catalog",
+    "parse_ratings",
+    "load_ratings",
+    "ratings_quarantine",
+    "current_ratings",
+    "load_tags",
+    "load_labeled_reviews",
+    "export_reviews_tsv",
+    "load_review_dump",
+    "load_service_requests",
+)

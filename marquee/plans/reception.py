@@ -309,3 +309,24 @@ def export_genre_reports_json(
     location = table_location(spark, tables_dir, "genre_reports_json", root)
     records.write.mode("overwrite").json(location)
     return spark.read.schema("genre string, record string").json(location)
+
+
+# Jobs of this module, runnable by name (``python -m marquee JOB ...``).
+JOBS = (
+    "rated_movies",
+    "tagged_reviews",
+    "sentiment_counts",
+    "movie_summary",
+    "movie_summary_legacy",
+    "sentiment_percentages",
+    "formatted_shares",
+    "title_owners",
+    "movie_tag_samples",
+    "tag_counts",
+    "genre_matches",
+    "movie_report",
+    "genre_top_movies",
+    "export_movie_reports_json",
+    "genre_sentiment",
+    "export_genre_reports_json",
+)

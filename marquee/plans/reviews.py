@@ -48,3 +48,12 @@ def review_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reviews.review_lookup(
         read_review_dump(spark, tables_dir), read_review_corpus(spark, tables_dir)
     )
+
+
+# Jobs of this module, runnable by name (``python -m marquee JOB ...``).
+JOBS = (
+    "label_counts",
+    "reviews_by_label",
+    "reviews_in_batch",
+    "review_lookup",
+)

@@ -155,3 +155,16 @@ def user_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return users.user_profiles(
         read_ratings(spark, tables_dir), read_tags(spark, tables_dir), read_movies(spark, tables_dir)
     )
+
+
+# Jobs of this module, runnable by name (``python -m marquee JOB ...``).
+JOBS = (
+    "user_rating_tendency",
+    "watched_movies",
+    "watched_genres",
+    "seed_genres",
+    "candidate_counts",
+    "top_unseen_by_mean_rating",
+    "stand_in_error_metrics",
+    "user_profiles",
+)

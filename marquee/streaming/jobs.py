@@ -467,3 +467,16 @@ def refresh_movie_summary(spark: SparkSession, tables_dir: str, root: str | None
     return spark.read.parquet(location).select(
         "movie_id", "title", "genres", "positive_count", "negative_count"
     )
+
+
+# Jobs of this module, runnable by name (``python -m marquee JOB ...``).
+JOBS = (
+    "stream_load_ratings",
+    "stream_upsert_current_ratings",
+    "stream_sentiment_counts",
+    "stream_user_tendency",
+    "stream_daily_rating_counts",
+    "stream_windowed_rating_counts",
+    "stream_answer_movie_requests",
+    "refresh_movie_summary",
+)
