@@ -68,6 +68,12 @@ for df in (
     users.user_rating_tendency(ratings),
     activity.rating_quantiles(valid),
     activity.current_ratings(valid),
+    activity.daily_rating_counts(ratings, movies),
+    activity.repeated_ratings(ratings),
+    activity.tag_vocabulary(tags),
+    activity.orphan_references(ratings, tags, movies),
+    users.seeds_with_seen(ratings, movies),
+    users.user_profiles(ratings, tags, movies),
 ):
     df.write.format("noop").mode("overwrite").save()
 spark.stop()
