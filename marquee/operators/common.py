@@ -48,17 +48,22 @@ def _within(df: DataFrame, limit: int) -> bool:
 
 
 def bounded_broadcast(
-    df: DataFrame, max_rows: int | None = None, bound: DataFrame | None = None
+    df: DataFrame,
+    max_rows: int | None = None,
+    bound: DataFrame | None = None,
+    rows_per_bound_row: int = 1,
 ) -> DataFrame:
     """Mark ``df`` for broadcast only after checking its size; a larger side is
     left to Spark's own join choice (sort-merge, re-planned by adaptive
     execution).
 
-    The check counts at most ``max_rows + 1`` rows of ``bound`` -- a cheap frame
-    with at least as many rows as ``df`` by construction, such as the catalogue
-    for a per-movie aggregate -- or of ``df`` itself when no bound is given.
+    The check counts rows of ``bound`` -- a cheap frame such that ``df`` has at
+    most ``rows_per_bound_row`` rows per row of it by construction, such as the
+    catalogue for a per-movie aggregate, or the distinct requested keys for a
+    top-5 answer per key -- or of ``df`` itself when no bound is given.
     """
     limit = broadcast_max_rows(df) if max_rows is None else max_rows
+    limit = max(1, limit // max(1, rows_per_bound_row))
     probe = df if bound is None else bound
     if _within(probe, limit):
         return F.broadcast(df)
