@@ -32,9 +32,9 @@ _SPACE = r"\t-\r \x85\xa0  -     　"
 _WORDS = rf" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+"
 _PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^ \p{L}\p{N}]+|\s+"
 
-REMEMBERED_WORDS = 400_000  # per task; the memory is emptied when full
+REMEMBERED_WORDS = 150_000  # per task; the memory is emptied when full
 LONGEST_REMEMBERED = 64
-_SLICE_CHARACTERS = 2_000_000  # texts whose new words are folded together
+_SLICE_CHARACTERS = 1_000_000  # texts whose new words are folded together
 _NO_JOIN = np.iinfo(np.int64).max
 
 
@@ -172,10 +172,10 @@ class _WordIds(dict):
         self |= {word: b"".join(map(self.__getitem__, pieces)) for word, pieces in split.items()}
 
 
-def _slices(texts: list[str | None]) -> Iterator[list[str]]:
+def _slices(texts: pa.Array) -> Iterator[list[str]]:
     part, size = [], 0
     for text in texts:
-        part.append(text or "")
+        part.append(text.as_py() or "")
         size += len(part[-1])
         if size >= _SLICE_CHARACTERS:
             yield part
@@ -198,12 +198,12 @@ def byte_pair_encoder(spark: SparkSession, ranks: dict[bytes, int]) -> Callable[
         # Words and ids make no cycles; looking for some would take a third of the time.
         gc.disable()
         for texts in batches:
-            packed: list[bytes] = []
-            for part in _slices(texts.to_pylist()):
+            packed = []
+            for part in _slices(texts):
                 words = [find(text) for text in part]
                 ids.learn(set().union(*words))
-                packed += [b"".join(map(ids.__getitem__, own)) for own in words]
-            yield pa.array(packed, pa.binary())
+                packed.append(pa.array([b"".join(map(ids.__getitem__, own)) for own in words], pa.binary()))
+            yield pa.concat_arrays(packed)
         gc.enable()
 
     return encode.asNondeterministic()  # so that no plan runs it twice
@@ -220,7 +220,7 @@ def byte_pair_decoder(spark: SparkSession, ranks: dict[bytes, int]) -> Callable[
             yield pa.array(
                 (
                     None if p is None else b"".join(map(pieces.__getitem__, np.frombuffer(p, "<u4").tolist()))
-                    for p in packed.to_pylist()
+                    for p in (x.as_py() for x in packed)
                 ),
                 pa.binary(),
             )

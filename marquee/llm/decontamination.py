@@ -26,7 +26,7 @@ from marquee.llm.words import utf8, words_of
 WINDOW_WORDS = 13
 BLOCK_WORDS = 2_000_000  # words of test items sent to the tasks at a time
 CONTAMINATED_SHARE = 20  # a text is contaminated if one word in so many is hit
-_SHARD_BYTES = 16_000_000
+_SHARD_BYTES = 4_000_000
 _WORD = re.compile(rb"[0-9A-Za-z\x80-\xff]+")
 _HITS = "struct<n_words:bigint,n_hit:bigint,items:array<string>,spans:array<struct<first:bigint,last:bigint>>,cleaned:string>"
 
@@ -106,14 +106,15 @@ def _cut(text: bytes, spans: list[tuple[int, int]]) -> str:
     return b"".join([*kept, text[at:]]).decode()
 
 
-def _shards(texts: list[bytes | None], size: int) -> Iterator[tuple[int, int]]:
-    begin = total = 0
-    for at, text in enumerate(texts):
+def _shards(texts: Iterator[bytes | None], size: int) -> Iterator[list[bytes | None]]:
+    shard, total = [], 0
+    for text in texts:
+        shard.append(text)
         total += len(text or b"")
         if total >= size:
-            yield begin, at + 1
-            begin, total = at + 1, 0
-    yield begin, len(texts)
+            yield shard
+            shard, total = [], 0
+    yield shard
 
 
 def _blocks(items: DataFrame, size: int) -> Iterator[list[tuple[str, bytes]]]:
@@ -163,13 +164,13 @@ def _scanner(shared: Broadcast) -> Callable[[Column, Column], Column]:
     def scan(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         windows = Windows(**shared.value)
         for texts, earlier in batches:
-            raw, results = utf8(texts), []
-            for begin, end in _shards(raw, _SHARD_BYTES):
-                words = [words_of(t) for t in raw[begin:end]]
+            results = []
+            for raw in _shards(utf8(texts), _SHARD_BYTES):
+                words = [words_of(t) for t in raw]
                 found = _search(words, windows)
                 for i, own in enumerate(words):
-                    before = earlier[begin + i].as_py()
-                    results.append(_result(raw[begin + i], len(own), found.get(i), windows.items, before))
+                    before = earlier[len(results)].as_py()
+                    results.append(_result(raw[i], len(own), found.get(i), windows.items, before))
             yield pa.array(results, earlier.type)
 
     return scan.asNondeterministic()

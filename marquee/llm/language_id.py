@@ -34,8 +34,8 @@ _LONGEST_WORD = 32  # bytes; longer words count as several
 _PIECE_WEIGHT = 1e-3  # before anything is learned: fewer pieces are likelier
 _SCALE = 1e3  # per byte, keeps sums of long words in range
 _SMOOTHING = 0.1
-_SLICE_BYTES = 2_000_000
-_REMEMBERED = 300_000
+_SLICE_BYTES = 1_000_000
+_REMEMBERED = 150_000
 _ASCII_LETTER = re.compile(rb"[A-Za-z]")
 
 

@@ -32,6 +32,7 @@ TOXIC_FROM = 0.5
 _BEGINNINGS = (4, 5, 6)  # bytes; inflected and invented forms share their beginning
 _LEAST_TEXTS = 4  # toxic texts that must hold a term
 _NEAR = 5  # words
+_COUNTED = 1_000  # texts whose terms a task counts together
 _YOU = frozenset(
     "you your yours yourself u ur du dich dir dein deine ihr euch tu te toi ton ta vous votre "
     "usted ustedes tú ti tus vosotros".encode().split()
@@ -78,15 +79,13 @@ def learn_lexicon(labelled: DataFrame, size: int = LEXICON_TERMS) -> dict[bytes,
     ``size`` terms that tell the two kinds of text apart best."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b.slice(at, _COUNTED) for b in batches for at in range(0, b.num_rows, _COUNTED)):
             counts = Counter(), Counter()
             for text, toxic in zip(utf8(batch["text"]), batch["toxic"].to_pylist()):
                 counts[toxic].update({t for w in set(words_of(text)) for t in terms_of(w)})
-            terms = list(counts[1])  # terms of no toxic text here cannot be told from rare ones
-            others = [t for t in counts[0] if t not in counts[1]]
+            terms = list(counts[0] | counts[1])
             yield pa.RecordBatch.from_arrays(
-                [pa.array(terms + others, pa.binary()), pa.array([counts[1][t] for t in terms + others], pa.int64()),
-                 pa.array([counts[0][t] for t in terms + others], pa.int64())],
+                [pa.array(terms, pa.binary()), *(pa.array([counts[i][t] for t in terms], pa.int64()) for i in (1, 0))],
                 ["term", "toxic", "clean"],
             )
 
