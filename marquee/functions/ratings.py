@@ -17,12 +17,12 @@ from pyspark.sql import functions as F
 SPACE = r"[ \t\n\r\f\x0B]"
 
 # A plain decimal number with optional surrounding white space.
-PLAIN_DECIMAL = rf"^{SPACE}*-?[0-9]+(\.[0-9]+)?{SPACE}*$"
+PLAIN_DECIMAL = rf"^{SPACE}*-?[0-9]+(\.[0-9]+)?{SPACE}*\z"
 
 # The plain decimal numbers equal to a half star 0.5, 1.0, ..., 5.0: 1 to 4
 # with an optional .0... or .50...; 5 with an optional .0...; 0.50...; leading
 # zeros allowed.  One pattern match decides validity without parsing.
-HALF_STAR_DECIMAL = rf"^{SPACE}*(0*[1-4](\.(0+|50*))?|0*5(\.0+)?|0+\.50*){SPACE}*$"
+HALF_STAR_DECIMAL = rf"^{SPACE}*(0*[1-4](\.(0+|50*))?|0*5(\.0+)?|0+\.50*){SPACE}*\z"
 
 # Ratings at or above this value are positive reviews, below it negative.
 POSITIVE_THRESHOLD = 4.0

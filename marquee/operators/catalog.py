@@ -105,25 +105,30 @@ def genre_gram_index(movies: DataFrame, gram: int = GRAM) -> DataFrame:
     )
 
 
-def match_genres(terms: DataFrame, movies: DataFrame, term_col: str = "genre") -> DataFrame:
-    """Pair each term with every movie whose genres contains it literally.
-
-    ``terms`` has one row per distinct term in ``term_col`` (other columns are
-    ignored).  Returns ``term_col, movie_id, genres``.  NULL genres and NULL
-    terms match nothing.
-    """
-    index = genre_gram_index(movies)
+def matching_genres(terms: DataFrame, movies: DataFrame, term_col: str = "genre") -> DataFrame:
+    """Pair each distinct non-NULL term (``_term``) with the distinct ``genres`` strings
+    of the catalogue that contain it literally."""
     keyed = (
         terms.select(F.col(term_col).alias("_term"))
         .where(F.col("_term").isNotNull())
         .distinct()
         .withColumn("gram", F.substring("_term", 1, GRAM))
     )
-    term_genres = (
-        keyed.join(bounded_broadcast(index), on="gram", how="inner")
+    return (
+        keyed.join(bounded_broadcast(genre_gram_index(movies)), on="gram", how="inner")
         .where(F.col("genres").contains(F.col("_term")))
         .select("_term", "genres")
     )
+
+
+def match_genres(terms: DataFrame, movies: DataFrame, term_col: str = "genre") -> DataFrame:
+    """Pair each term with every movie whose genres contains it literally.
+
+    ``terms`` has one row per distinct term in ``term_col`` (other columns are
+    ignored).  Returns ``term_col, movie_id, genres``.  NULL genres and NULL
+    terms match nothing.
+    """
+    term_genres = matching_genres(terms, movies, term_col)
     catalog = bounded_broadcast(
         movies.where(F.col("genres").isNotNull()).select("movie_id", "genres"), bound=movies
     )

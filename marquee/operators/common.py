@@ -35,18 +35,6 @@ def broadcast_max_rows(df: DataFrame) -> int:
     return int(value) if value else DEFAULT_BROADCAST_MAX_ROWS
 
 
-# Size checks already made in this process, by (session, plan, limit).  A
-# check only chooses the join strategy, so reusing it never changes results.
-_SIZE_CHECKS: dict[tuple[int, int, int], bool] = {}
-
-
-def _within(df: DataFrame, limit: int) -> bool:
-    key = (id(df.sparkSession), df.semanticHash(), limit)
-    if key not in _SIZE_CHECKS:
-        _SIZE_CHECKS[key] = df.limit(limit + 1).count() <= limit
-    return _SIZE_CHECKS[key]
-
-
 def bounded_broadcast(
     df: DataFrame,
     max_rows: int | None = None,
@@ -65,7 +53,7 @@ def bounded_broadcast(
     limit = broadcast_max_rows(df) if max_rows is None else max_rows
     limit = max(1, limit // max(1, rows_per_bound_row))
     probe = df if bound is None else bound
-    if _within(probe, limit):
+    if probe.count() <= limit:  # counted each time, as tables grow
         return F.broadcast(df)
     return df
 

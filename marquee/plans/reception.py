@@ -15,6 +15,7 @@ from ..functions.ratings import LEGACY_THRESHOLD, POSITIVE_THRESHOLD, parsed_rat
 from ..operators import catalog, reports, sentiment
 from ..operators.common import bounded_broadcast
 from ..sources import read_movies, read_ratings, read_tags, table_location, write_table
+from ..sources.storage import write_lines
 from ._sql import GENRE_TERMS_CTE, PARSED_RATING, REPORTS_CTE, SENTIMENT_COUNTS_CTE
 
 
@@ -248,9 +249,7 @@ def export_movie_reports_json(
     """Write every title's report as JSON lines; return ``movie_id, record``."""
     movies, ratings, tags = _inputs(spark, tables_dir)
     records = reports.report_records(reports.movie_report(movies, ratings, tags))
-    location = table_location(spark, tables_dir, "movie_reports_json", root)
-    records.write.mode("overwrite").json(location)
-    return spark.read.schema("movie_id bigint, record string").json(location)
+    return write_lines(records, table_location(spark, tables_dir, "movie_reports_json", root))
 
 
 GENRE_SENTIMENT_SQL = (
@@ -306,9 +305,7 @@ def export_genre_reports_json(
     movies, ratings, tags = _inputs(spark, tables_dir)
     tops = reports.genre_top_movies(movies, ratings, tags)
     records = reports.ranked_records(tops, "genre", reports.RECORD_KEYS)
-    location = table_location(spark, tables_dir, "genre_reports_json", root)
-    records.write.mode("overwrite").json(location)
-    return spark.read.schema("genre string, record string").json(location)
+    return write_lines(records, table_location(spark, tables_dir, "genre_reports_json", root))
 
 
 # Jobs of this module, runnable by name (``python -m marquee JOB ...``).

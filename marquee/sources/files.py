@@ -21,12 +21,14 @@ from pyspark.sql.types import StructType
 from .tables import REVIEW_CORPUS, REVIEW_DUMP
 
 
-def _csv(spark: SparkSession, path: str) -> DataFrame:
+def _csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
+    """Read CSV as text columns.  Files whose quoted fields may hold line breaks need
+    ``multi_line`` and one task each; others are split."""
     return spark.read.csv(
         path,
         header=True,
         escape='"',
-        multiLine=True,
+        multiLine=multi_line,
         inferSchema=False,
         enforceSchema=False,
         ignoreLeadingWhiteSpace=False,
@@ -54,7 +56,7 @@ def read_ratings_csv(spark: SparkSession, path: str) -> DataFrame:
     The rating stays raw text; :func:`marquee.functions.ratings.parsed_rating`
     turns it into a number the same way for every source.
     """
-    raw = _csv(spark, path)
+    raw = _csv(spark, path, multi_line=False)
     return raw.select(
         F.col("userId").try_cast("bigint").alias("user_id"),
         F.col("movieId").try_cast("bigint").alias("movie_id"),

@@ -21,6 +21,7 @@ from __future__ import annotations
 import hashlib
 import re
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 STORE_FOLDER = "marquee"
@@ -60,6 +61,24 @@ def write_table(df: DataFrame, location: str, partition_by: list[str] | None = N
     return df.sparkSession.read.parquet(location)
 
 
+def read_or_none(spark: SparkSession, location: str) -> DataFrame | None:
+    """The Parquet table at ``location``, or None when nothing is written there yet."""
+    try:
+        return spark.read.parquet(location)
+    except AnalysisException as missing:
+        if missing.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
+def write_lines(records: DataFrame, location: str) -> DataFrame:
+    """Write each row's ``record`` as one line of text; return the rows written."""
+    ensure_checkpoint_dir(records.sparkSession)
+    records = records.checkpoint()
+    records.select("record").write.mode("overwrite").text(location)
+    return records
+
+
 def ensure_checkpoint_dir(spark: SparkSession, root: str | None = None) -> str:
     """Return the session's checkpoint folder, naming one under the store root
     only when the session has none (as in a local test session)."""

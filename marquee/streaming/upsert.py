@@ -18,9 +18,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
-from ..sources.storage import ensure_checkpoint_dir
+from ..sources.storage import ensure_checkpoint_dir, read_or_none
 
 BUCKET = "bucket"
 BUCKETS_CONF = "spark.marquee.upsertBuckets"
@@ -37,14 +36,6 @@ def bucket_of(cols: Sequence[str], n: int) -> Column:
     return F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.lit(n)).cast("int")
 
 
-def read_or_none(spark: SparkSession, location: str) -> DataFrame | None:
-    """The Parquet table at ``location``, or None when nothing is written there yet."""
-    try:
-        return spark.read.parquet(location)
-    except AnalysisException:
-        return None
-
-
 def upsert_partitions(
     updates: DataFrame,
     location: str,

@@ -270,3 +270,65 @@ def test_review_by_id(spark):
     assert reviews.review_by_id(corpus, 7, label=0).count() == 0
     assert [tuple(r) for r in reviews.reviews_with_label(corpus, 0).collect()] == [(8, "bad", 0)]
     assert {r.label: r.n_reviews for r in reviews.label_counts(corpus).collect()} == {1: 1, 0: 1, None: 1}
+
+
+def test_text_after_a_number_or_a_json_value_is_rejected(spark):
+    from marquee.functions.ratings import is_valid_rating_text, parsed_rating
+
+    texts = ["4.0", " 4.0 ", "4.0\u0085", "4.0 ", "4.0\n"]
+    rows = spark.createDataFrame([(t,) for t in texts], "rating string")
+    got = rows.select(parsed_rating("rating"), is_valid_rating_text("rating")).collect()
+    assert [tuple(r) for r in got] == [(4.0, True), (4.0, True), (None, False), (None, False), (4.0, True)]
+
+    # Request bodies made up for the test.
+    bodies = {
+        '{"movie":"x"}': ("/movie", None), '{"movie":"x"} ': ("/movie", None),
+        '{"movie":"x"} trailing': ("/movie", "bad_json"), '{"movie":"x"},1': ("/movie", "bad_json"),
+        '{"movie":"x"}]': ("/movie", "bad_json"), "": ("/movie", "bad_json"), "null": ("/movie", "missing_field"),
+        '{"user_id":"42"}': ("/recommendation", None), '{"user_id":"42\\n"}': ("/recommendation", "missing_field"),
+    }
+    log = spark.createDataFrame(
+        [(i, None, route, body) for i, (body, (route, _)) in enumerate(bodies.items())],
+        "request_id long, received_at timestamp, route string, body string",
+    )
+    from marquee.operators.requests import classify_requests
+
+    reasons = {r.body: r.reason for r in classify_requests(log).collect()}
+    assert reasons == {body: reason for body, (_, reason) in bodies.items()}
+
+
+def test_models_follow_changed_ratings(spark, small_dir, tmp_path):
+    from marquee.plans import recommender
+
+    ratings = spark.read.parquet(f"{small_dir}/movie_ratings.parquet")
+    tables, counts = tmp_path / "tables", []
+    for share in (2, 1):
+        ratings.where(f"user_id % {share} = 0").write.mode("overwrite").parquet(str(tables / "movie_ratings.parquet"))
+        row = recommender.holdout_evaluation(spark, str(tables), str(tmp_path / "store")).first()
+        model = recommender.load_or_fit(spark, str(tables), str(tmp_path / "store"))
+        counts.append((row.n_train, row.n_test, model.userFactors.count()))
+    assert all(before < after for before, after in zip(*counts))
+
+
+def test_lookups_that_ignore_case_answer_more(spark, mid_dir):
+    from marquee.plans import service
+
+    exact = {r.request_id: r for r in service.answer_movie_requests(spark, mid_dir).collect()}
+    loose = {r.request_id: r for r in service.answer_movie_requests_normalized(spark, mid_dir).collect()}
+    assert exact.keys() < loose.keys()
+    asked = service._parsed(spark, mid_dir).where("route = '/genre'").select("request_id", "genre").collect()
+    tops = {}
+    for r in service.answer_genre_requests_case_insensitive(spark, mid_dir).collect():
+        tops.setdefault(r.request_id, []).append((r["rank"], r.movie_id, r.genres))
+    by_text = {}
+    for request_id, genre in asked:
+        found = sorted(tops.get(request_id, []))
+        assert by_text.setdefault(genre.lower(), found) == found
+        assert all(genre.lower() in genres.lower() for _, _, genres in found)
+
+
+def test_ranking_genres_reads_ratings_once(spark, small_dir):
+    from marquee.plans import reception
+
+    plan = reception.genre_top_movies(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("rated_at") == 1  # a column that only the scan of ratings lists
