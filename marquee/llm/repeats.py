@@ -34,6 +34,8 @@ _PIECE = 1 << 22  # bytes of a text hashed at a time
 _PLACE = np.uint64((1 << 24) - 1)
 _ODD = 0x9E3779B97F4A7C15
 _UNITS = "array<struct<anchor:bigint,content:bigint,first:bigint,last:bigint>>"
+_HASHES = "array<struct<start:bigint,hash:bigint>>"
+_CUT = "struct<spans:array<struct<first:bigint,last:bigint>>,kept:binary>"
 
 
 class RollingHash:
@@ -82,7 +84,6 @@ def anchored_stretches(text: bytes) -> list[tuple[np.ndarray, ...]]:
     return found
 
 
-@F.arrow_udf(_UNITS)
 def _stretches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     for texts in batches:
         sizes, columns = [0], []
@@ -95,7 +96,6 @@ def _stretches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         yield pa.ListArray.from_arrays(pa.array(sizes, pa.int32()), units)
 
 
-@F.arrow_udf("array<struct<start:bigint,hash:bigint>>")
 def _match_hashes(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
     kind = pa.list_(pa.struct([("start", pa.int64()), ("hash", pa.int64())]))
     for texts, ranges in batches:
@@ -107,7 +107,6 @@ def _match_hashes(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.A
         yield pa.concat_arrays(rows) if rows else pa.array([], kind)
 
 
-@F.arrow_udf("struct<spans:array<struct<first:bigint,last:bigint>>,kept:binary>")
 def _cut(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
     kind = pa.struct([("spans", pa.list_(pa.struct([("first", pa.int64()), ("last", pa.int64())]))), ("kept", pa.binary())])
     for texts, ranges in batches:
@@ -166,23 +165,32 @@ class SuffixIndex:
 def repeated_ranges(texts: DataFrame, batches: int = BATCHES) -> DataFrame:
     """``(h1, h2, ranges)``: for each text with repeats, named by two hashes, the starts of
     all its 400-byte strings that also start elsewhere, as ranges."""
-    units = texts.select("h1", "h2", "id", F.explode(_stretches(F.col("text"))).alias("u")).select("h1", "h2", "id", "u.*")
+    units = texts.select("h1", "h2", "id", F.explode(F.arrow_udf(_stretches, _UNITS)("text")).alias("u")).select("h1", "h2", "id", "u.*")
     units = _saved(units)
     index = SuffixIndex()
     for number in range(batches):
         index.add(units.where(F.pmod("h2", F.lit(batches)) == number))
-    found = _saved(units.join(index.repeated(), "anchor").groupBy("h1", "h2", "first", "last", "anchor", "alike").agg(F.min("id").alias("id")))
-    unsure = found.where("not alike").groupBy("h1", "h2").agg(
-        F.min("id").alias("id"), F.sort_array(F.collect_list(F.struct("first", "last", "anchor"))).alias("ranges")
+    places = units.join(index.repeated(), "anchor").groupBy("h1", "h2", "first", "last", "anchor", "content", "alike")
+    found = _saved(places.agg(F.min("id").alias("id")))
+    # Stretches that agree with another as a whole are repeated.  Of each kind, one is
+    # compared with the other kinds around the same anchor, string by string.
+    kinds = found.where("not alike").groupBy("anchor", "content").agg(
+        F.count("*").alias("size"), F.min(F.struct("h1", "h2", "first", "last", "id")).alias("one")
     )
-    # One text of each group of copies is enough to compare with.
-    compared = texts.join(unsure, ["h1", "h2", "id"]).select("h1", "h2", F.explode(_match_hashes("text", "ranges")).alias("m"))
-    matches = _saved(compared.select("h1", "h2", "m.*").distinct())
-    place = _place("start")
-    twice = matches.groupBy("hash").agg(F.min(place).alias("low"), F.max(place).alias("high")).where("low <> high")
-    single = matches.join(twice.select("hash"), "hash").select("h1", "h2", F.struct(F.col("start").alias("first"), F.col("start").alias("last")).alias("r"))
-    whole = found.where("alike").select("h1", "h2", F.struct("first", "last").alias("r"))
-    return whole.unionByName(single).groupBy("h1", "h2").agg(F.collect_list("r").alias("ranges"))
+    whole = found.where("alike").unionByName(
+        found.where("not alike").join(kinds.where("size > 1").select("anchor", "content"), ["anchor", "content"])
+    )
+    compared = kinds.select("one.*").groupBy("h1", "h2").agg(
+        F.min("id").alias("id"), F.collect_list(F.struct("first", "last")).alias("ranges")
+    )
+    strings = texts.join(compared, ["h1", "h2", "id"]).select(
+        "h1", "h2", F.explode(F.arrow_udf(_match_hashes, _HASHES)("text", "ranges")).alias("m")
+    )
+    strings = _saved(strings.select("h1", "h2", "m.*"))
+    twice = strings.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash")
+    single = strings.join(twice, "hash").withColumnRenamed("start", "first").withColumn("last", F.col("first"))
+    ranges = [df.select("h1", "h2", F.struct("first", "last").alias("r")) for df in (whole, single)]
+    return ranges[0].unionByName(ranges[1]).groupBy("h1", "h2").agg(F.collect_list("r").alias("ranges"))
 
 
 def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -201,7 +209,7 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     copied = long.groupBy("h1", "h2").agg(F.count("*").alias("copies"), F.max("n_bytes").alias("size")).where("copies > 1")
     everything = copied.select("h1", "h2", F.array(F.struct(F.lit(0).cast("long").alias("first"), (F.col("size") - MATCH_BYTES).alias("last"))).alias("all"))
     known = repeated_ranges(long).join(everything, ["h1", "h2"], "full").select("h1", "h2", F.coalesce("all", "ranges").alias("ranges"))
-    cut = named.join(known, ["h1", "h2"], "left").select("doc_id", "n_bytes", _cut.asNondeterministic()("text", "ranges").alias("cut"))
+    cut = named.join(known, ["h1", "h2"], "left").select("doc_id", "n_bytes", F.arrow_udf(_cut, _CUT).asNondeterministic()("text", "ranges").alias("cut"))
     return cut.select("doc_id", "n_bytes", "cut.spans", "cut.kept")
 
 
