@@ -43,7 +43,7 @@ from ..sources.tables import read_table_stream
 from .upsert import (
     BUCKET,
     add_deltas,
-    bucket_count,
+    BUCKETS,
     bucket_of,
     read_or_none,
     replace_values,
@@ -164,7 +164,7 @@ def stream_upsert_current_ratings(
     )
     current = activity.current_ratings(valid)
     location = table_location(spark, tables_dir, "stream_current_ratings", root)
-    n = bucket_count(current)
+    n = BUCKETS
     sink = _keyed_sink(
         location, ["user_id", "movie_id"], lambda b: b.withColumn(BUCKET, bucket_of(["user_id", "movie_id"], n))
     )
@@ -226,7 +226,7 @@ def stream_sentiment_counts(
     )
     pair_loc = table_location(spark, tables_dir, "stream_review_pairs", root)
     count_loc = table_location(spark, tables_dir, "stream_sentiment_counts", root)
-    n = bucket_count(pairs)
+    n = BUCKETS
 
     pair_keys = ["user_id", "movie_id"]
     pair_values = ["n_pos", "n_neg", "n_tags"]
@@ -274,7 +274,7 @@ def stream_user_tendency(
     )
     sums = parsed.groupBy("user_id").agg(F.sum("r").alias("total"), F.count(F.lit(1)).alias("n"))
     location = table_location(spark, tables_dir, "stream_user_tendency", root)
-    n = bucket_count(sums)
+    n = BUCKETS
     sink = _keyed_sink(location, ["user_id"], lambda b: b.withColumn(BUCKET, bucket_of(["user_id"], n)))
     _run(
         sums.writeStream.outputMode("update").foreachBatch(sink),
@@ -310,7 +310,7 @@ def stream_daily_rating_counts(
     )
     location = table_location(spark, tables_dir, "stream_daily_rating_counts", root)
 
-    n = bucket_count(per_day)
+    n = BUCKETS
     write = _keyed_sink(location, ["day"], lambda b: b.withColumn(BUCKET, bucket_of(["day"], n)))
     _run(
         per_day.writeStream.outputMode("update").foreachBatch(write),
@@ -443,7 +443,7 @@ def refresh_movie_summary(spark: SparkSession, tables_dir: str, root: str | None
     tags = read_tags(spark, tables_dir)
     cutoff = F.timestamp_seconds(F.lit(REFRESH_CUTOFF_EPOCH_SECONDS))
     location = table_location(spark, tables_dir, "refreshed_movie_summary", root)
-    n = bucket_count(movies)
+    n = BUCKETS
 
     first = sentiment.summarize_movies(
         ratings.where(F.col("rated_at") < cutoff), movies, tags.where(F.col("tagged_at") < cutoff)

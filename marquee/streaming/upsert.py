@@ -22,13 +22,8 @@ from pyspark.sql import functions as F
 from ..sources.storage import ensure_checkpoint_dir, read_or_none
 
 BUCKET = "bucket"
-BUCKETS_CONF = "spark.marquee.upsertBuckets"
-DEFAULT_BUCKETS = 64
-
-
-def bucket_count(df: DataFrame) -> int:
-    value = df.sparkSession.conf.get(BUCKETS_CONF, None)
-    return int(value) if value else DEFAULT_BUCKETS
+# Fixed, as tables already written are laid out by it.
+BUCKETS = 64
 
 
 def bucket_of(cols: Sequence[str], n: int) -> Column:
