@@ -9,7 +9,10 @@ The index is a family of levels.  Each batch of texts adds one, and two levels t
 equally many batches merge into one of twice the size, so a text is rewritten only a
 logarithmic number of times.  Merging brings equal anchors together, which is where
 matches show: where all that surrounds an anchor agrees too, the whole stretch is
-repeated; where it differs, the 400-byte strings of the stretch are compared one by one.
+repeated.  Where it differs, the stretch is compared in blocks of 16 neighbouring
+strings.  All strings of a block share a core; where the core stands once, none of them
+is repeated, and only blocks that share a core but not their edges are compared string by
+string.
 """
 
 from __future__ import annotations
@@ -30,11 +33,12 @@ from marquee.sources.storage import store_root
 MATCH_BYTES = 400
 BATCHES = 4
 _ANCHOR_BYTES = 200
+_BLOCK = 16  # neighbouring strings compared at once
 _PIECE = 1 << 22  # bytes of a text hashed at a time
 _PLACE = np.uint64((1 << 24) - 1)
 _ODD = 0x9E3779B97F4A7C15
 _UNITS = "array<struct<anchor:bigint,content:bigint,first:bigint,last:bigint>>"
-_HASHES = "array<struct<start:bigint,hash:bigint>>"
+_BLOCKS = "array<struct<begin:bigint,core:bigint,before:binary,after:binary>>"
 _CUT = "struct<spans:array<struct<first:bigint,last:bigint>>,kept:binary>"
 
 
@@ -96,15 +100,33 @@ def _stretches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         yield pa.ListArray.from_arrays(pa.array(sizes, pa.int32()), units)
 
 
-def _match_hashes(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-    kind = pa.list_(pa.struct([("start", pa.int64()), ("hash", pa.int64())]))
+def blocks_of(text: bytes, first: np.ndarray, last: np.ndarray) -> Iterator[tuple[int, int, bytes, bytes]]:
+    """Blocks of the strings that start in stretches of a text: where the block begins, the
+    hash of what its strings share, and the bytes before and after that.
+
+    Blocks are counted from the anchor, so equal strings hold the same place in theirs.
+    """
+    hashes, edge = RollingHash(text), _BLOCK - 1
+    for a, b in zip(first.tolist(), last.tolist()):
+        anchors = hashes.of(np.arange(b, a + MATCH_BYTES - _ANCHOR_BYTES + 1), _ANCHOR_BYTES) & ~_PLACE
+        anchor = b + int(anchors.argmin())
+        begins = np.arange(a - (a - anchor) % _BLOCK, b + 1, _BLOCK)
+        cores = hashes.of(begins + edge, MATCH_BYTES - edge).view(np.int64)
+        for begin, core in zip(begins.tolist(), cores.tolist()):
+            end = begin + MATCH_BYTES
+            yield begin, core, text[max(begin, 0) : begin + edge], text[end : end + edge]
+
+
+def _blocks(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
     for texts, ranges in batches:
-        rows = []
+        sizes, found = [0], []
         for text, own in zip(utf8(texts), ranges):
-            starts = np.concatenate([np.arange(r["first"], r["last"] + 1) for r in own.as_py()])
-            hashes = RollingHash(text).of(starts, MATCH_BYTES).view(np.int64)
-            rows.append(pa.array([pa.StructArray.from_arrays([pa.array(starts), pa.array(hashes)], ["start", "hash"])], kind))
-        yield pa.concat_arrays(rows) if rows else pa.array([], kind)
+            found += blocks_of(text, *(own.values.field(c).to_numpy() for c in ("first", "last")))
+            sizes.append(len(found))
+        kinds = {"begin": pa.int64(), "core": pa.int64(), "before": pa.binary(), "after": pa.binary()}
+        columns = zip(*found) if found else [[]] * len(kinds)
+        blocks = pa.StructArray.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds.values())], list(kinds))
+        yield pa.ListArray.from_arrays(pa.array(sizes, pa.int32()), blocks)
 
 
 def _cut(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
@@ -173,7 +195,7 @@ def repeated_ranges(texts: DataFrame, batches: int = BATCHES) -> DataFrame:
     places = units.join(index.repeated(), "anchor").groupBy("h1", "h2", "first", "last", "anchor", "content", "alike")
     found = _saved(places.agg(F.min("id").alias("id")))
     # Stretches that agree with another as a whole are repeated.  Of each kind, one is
-    # compared with the other kinds around the same anchor, string by string.
+    # compared with the other kinds around the same anchor.
     kinds = found.where("not alike").groupBy("anchor", "content").agg(
         F.count("*").alias("size"), F.min(F.struct("h1", "h2", "first", "last", "id")).alias("one")
     )
@@ -183,14 +205,33 @@ def repeated_ranges(texts: DataFrame, batches: int = BATCHES) -> DataFrame:
     compared = kinds.select("one.*").groupBy("h1", "h2").agg(
         F.min("id").alias("id"), F.collect_list(F.struct("first", "last")).alias("ranges")
     )
-    strings = texts.join(compared, ["h1", "h2", "id"]).select(
-        "h1", "h2", F.explode(F.arrow_udf(_match_hashes, _HASHES)("text", "ranges")).alias("m")
+    blocks = texts.join(compared, ["h1", "h2", "id"]).select(
+        "h1", "h2", F.explode(F.arrow_udf(_blocks, _BLOCKS)("text", "ranges")).alias("b")
     )
-    strings = _saved(strings.select("h1", "h2", "m.*"))
+    parts = [whole.select("h1", "h2", "first", "last"), *repeated_in_blocks(_saved(blocks.select("h1", "h2", "b.*")))]
+    ranges = reduce(DataFrame.unionByName, parts).groupBy("h1", "h2")
+    return ranges.agg(F.collect_list(F.struct("first", "last")).alias("ranges"))
+
+
+def repeated_in_blocks(blocks: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Starts of repeated strings, as ranges: of blocks that stand elsewhere as a whole, and
+    of single strings in blocks that share only their core with another."""
+    same = ["core", "before", "after"]
+    place = F.struct("h1", "h2", "begin")
+    kinds = _saved(blocks.groupBy(*same).agg(F.min(place).alias("one"), F.max(place).alias("other")))
+    # The strings of a block that the text has room for, beginning with the first.
+    first = F.col("begin") + (_BLOCK - 1) - F.octet_length("before")
+    last = F.col("begin") + F.octet_length("after")
+    whole = blocks.join(kinds.where("one <> other").select(*same), same)
+    shared = kinds.groupBy("core").agg(F.count("*").alias("n")).where("n > 1").select("core")
+    step = F.explode(F.sequence(F.lit(_BLOCK - 1) - F.octet_length("before"), F.octet_length("after"))).alias("step")
+    strings = kinds.join(shared, "core").select("one.*", *same, step)
+    rest = F.lit(_BLOCK - 1) - F.col("step")
+    ends = [F.substring("before", -rest, rest), F.substring("after", F.lit(1), F.col("step"))]
+    strings = _saved(strings.select("h1", "h2", (F.col("begin") + F.col("step")).alias("first"), F.xxhash64("core", "step", *ends).alias("hash")))
     twice = strings.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash")
-    single = strings.join(twice, "hash").withColumnRenamed("start", "first").withColumn("last", F.col("first"))
-    ranges = [df.select("h1", "h2", F.struct("first", "last").alias("r")) for df in (whole, single)]
-    return ranges[0].unionByName(ranges[1]).groupBy("h1", "h2").agg(F.collect_list("r").alias("ranges"))
+    single = strings.join(twice, "hash").select("h1", "h2", "first", F.col("first").alias("last"))
+    return whole.select("h1", "h2", first.alias("first"), last.alias("last")), single
 
 
 def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:

@@ -74,6 +74,12 @@ def test_long_repeats_go_byte_for_byte(spark):
         rubbish(500) + shared[:450], "x" * 900, "x" * 402, *[rubbish(1000)] * 2, rubbish(90) + other + rubbish(9) + other,
         shared[:350] + "!" + shared[351:],
     ]
+    edited = rubbish(1500)
+    for _ in range(25):  # near copies, each with a few edits and its own beginning and end
+        own = list(edited[draw.randrange(40) : draw.randrange(1400, 1500)])
+        for at in draw.choices(range(len(own)), k=3):
+            own[at] = draw.choice(["", "?", "ab"])
+        texts.append("".join(own))
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     raw = [(t or "").encode() for t in texts]
     seen = Counter(t[i : i + 400] for t in raw for i in range(len(t) - 399))
