@@ -9,7 +9,7 @@ micro-batch interrupted half way is replayed with the same result.
 * Appends write each micro-batch to its own ``batch_id=<n>`` partition, so a
   replay overwrites instead of duplicating.
 * Keyed tables are maintained from a streaming aggregation whose state holds
-  each key's complete value; each micro-batch upserts the updated keys (see
+  each key's complete value; each micro-batch writes only the updated keys (see
   :mod:`.upsert`).  Late rows simply update their key -- nothing is dropped for
   its event time -- and the outcome does not depend on batch boundaries or
   arrival order.
@@ -32,7 +32,6 @@ from ..functions.ratings import (
 from ..operators import activity, reports, requests, sentiment, validation
 from ..operators.validation import in_catalog
 from ..sources import (
-    ensure_checkpoint_dir,
     read_movies,
     read_ratings,
     read_tags,
@@ -40,17 +39,8 @@ from ..sources import (
     write_table,
 )
 from ..sources.tables import read_table_stream
-from .upsert import (
-    BUCKET,
-    add_deltas,
-    BUCKETS,
-    bucket_of,
-    read_or_none,
-    replace_values,
-    upsert_partitions,
-)
+from .upsert import BATCH, changes_sink, read_batch, read_latest, read_or_none, write_changes
 
-BATCH = "batch_id"
 # 2024-01-01 00:00:00 UTC in epoch seconds: rows before it form the first load
 # of the refreshed movie summary, later rows are merged in afterwards.
 REFRESH_CUTOFF_EPOCH_SECONDS = 1_704_067_200
@@ -88,8 +78,17 @@ def _read_appended(spark: SparkSession, location: str, schema: T.StructType) ->
     return spark.read.schema(with_batch).parquet(location).select(*schema.fieldNames())
 
 
-def _read_keyed(spark: SparkSession, location: str) -> DataFrame | None:
-    return read_or_none(spark, location)
+def _keep_keyed(
+    rows: DataFrame, tables_dir: str, name: str, keys: list[str], schema: str, root: str | None
+) -> DataFrame:
+    """Run an aggregated stream into the keyed table ``name`` and return that table.  Its
+    progress lies beside it, so that neither outlives the other."""
+    spark = rows.sparkSession
+    location = table_location(spark, tables_dir, f"keyed/{name}", root)
+    writer = rows.writeStream.outputMode("update").foreachBatch(changes_sink(location, keys))
+    _run(writer, f"{location}/progress")
+    table = read_latest(spark, location, keys)
+    return spark.createDataFrame([], schema) if table is None else table
 
 
 # --- validated ratings ----------------------------------------------------------
@@ -141,13 +140,6 @@ def stream_load_ratings(
 # --- current ratings ------------------------------------------------------------------
 
 
-def _keyed_sink(location: str, keys: list[str], partition: Callable[[DataFrame], DataFrame]):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        upsert_partitions(partition(batch), location, keys, BUCKET)
-
-    return write
-
-
 def stream_upsert_current_ratings(
     spark: SparkSession,
     tables_dir: str,
@@ -155,7 +147,7 @@ def stream_upsert_current_ratings(
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Maintain the current-ratings table from the rating stream: each
-    micro-batch upserts the pairs it touched, with their latest valid rating
+    micro-batch writes the pairs it touched, with their latest valid rating
     (by ``rated_at``, ties by higher rating) and number of valid rows."""
     movies = read_movies(spark, tables_dir)
     stream = read_table_stream(spark, tables_dir, "movie_ratings", max_files_per_trigger)
@@ -163,20 +155,9 @@ def stream_upsert_current_ratings(
         "user_id", "movie_id", F.col("value").alias("rating"), "rated_at"
     )
     current = activity.current_ratings(valid)
-    location = table_location(spark, tables_dir, "stream_current_ratings", root)
-    n = BUCKETS
-    sink = _keyed_sink(
-        location, ["user_id", "movie_id"], lambda b: b.withColumn(BUCKET, bucket_of(["user_id", "movie_id"], n))
-    )
-    _run(
-        current.writeStream.outputMode("update").foreachBatch(sink),
-        _stream_checkpoint(spark, tables_dir, "current_ratings", root),
-    )
-    table = _read_keyed(spark, location)
-    columns = ["user_id", "movie_id", "rating", "rated_at", "n_versions"]
-    if table is None:
-        return spark.createDataFrame([], "user_id bigint, movie_id bigint, rating double, rated_at timestamp, n_versions bigint")
-    return table.select(*columns)
+    schema = "user_id bigint, movie_id bigint, rating double, rated_at timestamp, n_versions bigint"
+    table = _keep_keyed(current, tables_dir, "current_ratings", ["user_id", "movie_id"], schema, root)
+    return table.select("user_id", "movie_id", "rating", "rated_at", "n_versions")
 
 
 # --- tagged-review counts -----------------------------------------------------------------
@@ -194,13 +175,9 @@ def stream_sentiment_counts(
     Both streams feed one aggregation per (user, movie): positive and negative
     rating rows and tag rows, so the state holds each pair's totals.  A movie's
     counts are the sums of ``rating rows x tag rows`` over its pairs.  Each
-    micro-batch replaces the updated pairs in a pair table bucketed by
-    (user, movie) -- balanced however popular a movie is -- recording each
-    pair's previous totals; the change of each pair's contribution is summed
-    per movie (a partial aggregation, so the blockbuster collapses map-side)
-    and added to the per-movie counts.  Both tables remember the batch that
-    last changed a row and the values it replaced, so a replayed batch
-    recomputes the same change instead of applying it twice.
+    micro-batch writes the pairs it changed, and the new counts of their movies:
+    those before the batch, less what the pairs gave then, plus what they give now.
+    A replayed batch starts from the same earlier rows, so nothing is counted twice.
     """
     movies = read_movies(spark, tables_dir)
     r = parsed_rating("rating")
@@ -224,38 +201,37 @@ def stream_sentiment_counts(
     pairs = in_catalog(rows, movies).groupBy("user_id", "movie_id").agg(
         F.sum("n_pos").alias("n_pos"), F.sum("n_neg").alias("n_neg"), F.sum("n_tags").alias("n_tags")
     )
-    pair_loc = table_location(spark, tables_dir, "stream_review_pairs", root)
-    count_loc = table_location(spark, tables_dir, "stream_sentiment_counts", root)
-    n = BUCKETS
-
     pair_keys = ["user_id", "movie_id"]
-    pair_values = ["n_pos", "n_neg", "n_tags"]
+    pairs_at = table_location(spark, tables_dir, "keyed/review_pairs", root)
+    counts_at = table_location(spark, tables_dir, "keyed/sentiment_counts", root)
+
+    def given(rows: DataFrame, sign: int) -> DataFrame:
+        return rows.select(
+            "movie_id",
+            (sign * F.col("n_pos") * F.col("n_tags")).alias("positive_count"),
+            (sign * F.col("n_neg") * F.col("n_tags")).alias("negative_count"),
+        )
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        keyed = batch.withColumn(BUCKET, bucket_of(pair_keys, n))
-        changed = replace_values(keyed, pair_loc, pair_keys, pair_values, batch_id, BUCKET)
-        deltas = changed.groupBy("movie_id").agg(
-            F.sum(F.col("n_pos") * F.col("n_tags") - F.col("prev_n_pos") * F.col("prev_n_tags")).alias(
-                "positive_count"
-            ),
-            F.sum(F.col("n_neg") * F.col("n_tags") - F.col("prev_n_neg") * F.col("prev_n_tags")).alias(
-                "negative_count"
-            ),
-        ).withColumn(BUCKET, bucket_of(["movie_id"], n))
-        add_deltas(
-            deltas, count_loc, ["movie_id"], ["positive_count", "negative_count"], batch_id, BUCKET
+        session, earlier = batch.sparkSession, batch_id - 1
+        write_changes(batch, pairs_at, pair_keys, batch_id)
+        changed = read_batch(session, pairs_at, batch_id)
+        parts = given(changed, 1).unionByName(
+            given(read_latest(session, pairs_at, pair_keys, earlier, only=changed), -1)
         )
+        before = read_latest(session, counts_at, ["movie_id"], earlier, only=changed)
+        if before is not None:
+            parts = parts.unionByName(before)
+        counts = parts.groupBy("movie_id").agg(
+            F.sum("positive_count").alias("positive_count"), F.sum("negative_count").alias("negative_count")
+        )
+        write_changes(counts, counts_at, ["movie_id"], batch_id)
 
-    _run(
-        pairs.writeStream.outputMode("update").foreachBatch(write),
-        _stream_checkpoint(spark, tables_dir, "sentiment_counts", root),
-    )
-    table = _read_keyed(spark, count_loc)
+    _run(pairs.writeStream.outputMode("update").foreachBatch(write), f"{counts_at}/progress")
+    table = read_latest(spark, counts_at, ["movie_id"])
     if table is None:
         return spark.createDataFrame([], "movie_id bigint, positive_count bigint, negative_count bigint")
-    return table.where((F.col("positive_count") + F.col("negative_count")) > 0).select(
-        "movie_id", "positive_count", "negative_count"
-    )
+    return table.where(F.col("positive_count") + F.col("negative_count") > 0)
 
 
 # --- user tendency ---------------------------------------------------------------------------
@@ -273,16 +249,8 @@ def stream_user_tendency(
         F.col("user_id").isNotNull() & F.col("r").isNotNull()
     )
     sums = parsed.groupBy("user_id").agg(F.sum("r").alias("total"), F.count(F.lit(1)).alias("n"))
-    location = table_location(spark, tables_dir, "stream_user_tendency", root)
-    n = BUCKETS
-    sink = _keyed_sink(location, ["user_id"], lambda b: b.withColumn(BUCKET, bucket_of(["user_id"], n)))
-    _run(
-        sums.writeStream.outputMode("update").foreachBatch(sink),
-        _stream_checkpoint(spark, tables_dir, "user_tendency", root),
-    )
-    table = _read_keyed(spark, location)
-    if table is None:
-        return spark.createDataFrame([], "user_id bigint, average_rating double, rating_type string")
+    schema = "user_id bigint, total double, n bigint"
+    table = _keep_keyed(sums, tables_dir, "user_tendency", ["user_id"], schema, root)
     average = F.col("total") / F.col("n")
     return table.select(
         "user_id", average.alias("average_rating"), rating_type(average).alias("rating_type")
@@ -308,17 +276,8 @@ def stream_daily_rating_counts(
         F.count_if("is_valid").alias("n_valid"),
         F.count_if("is_positive").alias("n_positive"),
     )
-    location = table_location(spark, tables_dir, "stream_daily_rating_counts", root)
-
-    n = BUCKETS
-    write = _keyed_sink(location, ["day"], lambda b: b.withColumn(BUCKET, bucket_of(["day"], n)))
-    _run(
-        per_day.writeStream.outputMode("update").foreachBatch(write),
-        _stream_checkpoint(spark, tables_dir, "daily_rating_counts", root),
-    )
-    table = _read_keyed(spark, location)
-    if table is None:
-        return spark.createDataFrame([], "day date, n_rows bigint, n_valid bigint, n_positive bigint")
+    schema = "day date, n_rows bigint, n_valid bigint, n_positive bigint"
+    table = _keep_keyed(per_day, tables_dir, "daily_rating_counts", ["day"], schema, root)
     return table.select("day", "n_rows", "n_valid", "n_positive")
 
 
@@ -360,7 +319,7 @@ def stream_windowed_rating_counts(
         _stream_checkpoint(spark, tables_dir, "hourly_rating_counts", root),
     )
     schema = "window_start timestamp, window_end timestamp, n_rows bigint, n_valid bigint"
-    table = _read_keyed(spark, location)
+    table = read_or_none(spark, location)
     if table is None:
         return spark.createDataFrame([], schema)
     return table.select("window_start", "window_end", "n_rows", "n_valid")
@@ -431,24 +390,22 @@ def stream_answer_movie_requests(
 
 def refresh_movie_summary(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Write the summary of the first load (rows before 2024), then merge in
-    later ratings and tags, rewriting only the movies they touch.
+    later ratings and tags, writing only the movies they touch.
 
     A later row may pair with an earlier one, so a touched movie's counts are
     recomputed from all of its rows; the set of touched movies is bounded by
     the catalogue.  Rows of untouched movies keep their first-written values.
     """
-    ensure_checkpoint_dir(spark, root)
     movies = read_movies(spark, tables_dir)
     ratings = read_ratings(spark, tables_dir)
     tags = read_tags(spark, tables_dir)
     cutoff = F.timestamp_seconds(F.lit(REFRESH_CUTOFF_EPOCH_SECONDS))
-    location = table_location(spark, tables_dir, "refreshed_movie_summary", root)
-    n = BUCKETS
+    location = table_location(spark, tables_dir, "keyed/movie_summary", root)
 
     first = sentiment.summarize_movies(
         ratings.where(F.col("rated_at") < cutoff), movies, tags.where(F.col("tagged_at") < cutoff)
-    ).withColumn(BUCKET, bucket_of(["movie_id"], n))
-    first.write.mode("overwrite").partitionBy(BUCKET).parquet(location)
+    )
+    write_changes(first, location, ["movie_id"], 0)
 
     touched = (
         ratings.where(F.col("rated_at") >= cutoff)
@@ -462,9 +419,9 @@ def refresh_movie_summary(spark: SparkSession, tables_dir: str, root: str | None
         ratings.join(touched, on="movie_id", how="left_semi"),
         movies.join(touched, on="movie_id", how="left_semi"),
         tags.join(touched, on="movie_id", how="left_semi"),
-    ).withColumn(BUCKET, bucket_of(["movie_id"], n))
-    upsert_partitions(changed, location, ["movie_id"], BUCKET)
-    return spark.read.parquet(location).select(
+    )
+    write_changes(changed, location, ["movie_id"], 1)
+    return read_latest(spark, location, ["movie_id"]).select(
         "movie_id", "title", "genres", "positive_count", "negative_count"
     )
 

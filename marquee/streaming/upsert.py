@@ -1,161 +1,83 @@
-"""Keyed upserts into Parquet tables, for streaming and incremental jobs.
-
-A keyed table is stored partitioned by a bucket of its key (or by a natural
-partition column such as a day).  An upsert replaces the rows of the updated
-keys: it reads only the partitions the update touches, drops the old rows of
-the updated keys, adds the new rows, and overwrites just those partitions
-(dynamic partition overwrite).  The merged rows are checkpointed first, so the
-write never reads the files it replaces.
-
-Upserts are idempotent -- an update carries each key's full current value, not
-a delta -- so a micro-batch that is replayed after a failure writes the same
-rows again instead of counting them twice.
+"""Keyed tables that take in changed rows, for streaming and incremental jobs.
+
+A micro-batch writes only the rows it changed, each with its key's complete new
+values, to a folder of its own (``changes/batch_id=<n>``).  The table is the latest
+row of every key.  A batch replayed after a stop overwrites its own folder and nothing
+else, so no row is lost or counted twice.
+
+Every ``COMPACT_EVERY`` batches the latest rows are written together, so that readers
+open few folders.  A mark written last makes readers use them; until then they read the
+changes, and a folder with a mark is never written again.  Superseded folders stay until
+an operator removes them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..sources.storage import ensure_checkpoint_dir, read_or_none
+from ..sources.storage import read_or_none
 
-BUCKET = "bucket"
-# Fixed, as tables already written are laid out by it.
-BUCKETS = 64
+BATCH = "batch_id"
+COMPACT_EVERY = 32
 
 
-def bucket_of(cols: Sequence[str], n: int) -> Column:
-    """Stable bucket number of a key, 0 .. n-1."""
-    return F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.lit(n)).cast("int")
+def write_changes(changes: DataFrame, location: str, keys: Sequence[str], batch_id: int) -> None:
+    """Take the rows of one batch, one per key, into the table at ``location``."""
+    if batch_id and batch_id % COMPACT_EVERY == 0:
+        compact(changes.sparkSession, location, keys, batch_id - 1)
+    changes.write.mode("overwrite").parquet(f"{location}/changes/{BATCH}={batch_id}")
 
 
-def upsert_partitions(
-    updates: DataFrame,
-    location: str,
-    keys: Sequence[str],
-    partition_col: str,
-) -> DataFrame:
-    """Replace the rows of ``updates``' keys in the table at ``location``.
-
-    ``updates`` already holds ``partition_col``; returns the merged rows of the
-    touched partitions (checkpointed).
-    """
-    spark = updates.sparkSession
-    ensure_checkpoint_dir(spark)
-    # One value per touched partition: at most the number of buckets or days.
-    touched = [r[0] for r in updates.select(partition_col).distinct().collect()]
-    if not touched:
-        return updates
-    existing = read_or_none(spark, location)
-    merged = updates
-    if existing is not None:
-        old = existing.where(F.col(partition_col).isin(touched)).join(
-            updates.select(*keys), on=list(keys), how="left_anti"
-        )
-        merged = old.unionByName(updates.select(*existing.columns))
-    merged = merged.checkpoint(eager=True)
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_col)
-        .parquet(location)
-    )
-    return merged
-
-
-# Batch that last changed a row, and the prefix of the values it replaced.
-VERSION = "batch_id"
-PREVIOUS = "prev_"
-
-
-def _base_values(
+def changes_sink(location: str, keys: Sequence[str]) -> Callable[[DataFrame, int], None]:
+    """``foreachBatch`` function that keeps the table at ``location``."""
+    return lambda batch, batch_id: write_changes(batch, location, keys, batch_id)
+
+
+def compacted_up_to(spark: SparkSession, location: str) -> int:
+    """The last batch whose rows have been written together with all earlier ones, or -1."""
+    marks = read_or_none(spark, f"{location}/marks")
+    return -1 if marks is None else marks.agg(F.coalesce(F.max("up_to"), F.lit(-1))).first()[0]
+
+
+def compact(spark: SparkSession, location: str, keys: Sequence[str], up_to: int) -> None:
+    """Write the latest rows as of batch ``up_to`` together, unless that is done."""
+    if compacted_up_to(spark, location) >= up_to:
+        return
+    rows = read_latest(spark, location, keys, up_to)
+    if rows is not None:
+        rows.write.mode("overwrite").parquet(f"{location}/compacted/up_to={up_to}")
+        spark.range(0, 1, 1, 1).write.mode("overwrite").parquet(f"{location}/marks/up_to={up_to}")
+
+
+def read_batch(spark: SparkSession, location: str, batch_id: int) -> DataFrame:
+    """The rows that one batch wrote."""
+    return spark.read.parquet(f"{location}/changes/{BATCH}={batch_id}")
+
+
+def read_latest(
     spark: SparkSession,
-    updates: DataFrame,
     location: str,
     keys: Sequence[str],
-    values: Sequence[str],
-    batch_id: int,
-    partition_col: str,
+    up_to: int | None = None,
+    only: DataFrame | None = None,
 ) -> DataFrame | None:
-    """Stored values of the updated keys as they were before ``batch_id``.
-
-    A row already changed by this same batch (a replay after a failure) keeps
-    the values it replaced, so those are used instead of the current ones.
-    """
-    existing = read_or_none(spark, location)
-    if existing is None:
+    """The table at ``location``: the latest row of every key, of all batches or those up
+    to ``up_to``, of all keys or those in ``only``.  None when nothing is written yet."""
+    changes = read_or_none(spark, f"{location}/changes")
+    if changes is None:
         return None
-    touched = [r[0] for r in updates.select(partition_col).distinct().collect()]
-    replay = F.col(VERSION) == F.lit(batch_id)
-    return (
-        existing.where(F.col(partition_col).isin(touched))
-        .join(updates.select(*keys), on=list(keys), how="left_semi")
-        .select(
-            *keys,
-            *[
-                F.when(replay, F.col(f"{PREVIOUS}{v}")).otherwise(F.col(v)).alias(f"_base_{v}")
-                for v in values
-            ],
-        )
-    )
-
-
-def _with_base(updates: DataFrame, base: DataFrame | None, keys, values) -> DataFrame:
-    if base is None:
-        return updates.select("*", *[F.lit(0).cast("long").alias(f"_base_{v}") for v in values])
-    joined = updates.join(base, on=list(keys), how="left")
-    for v in values:
-        joined = joined.withColumn(f"_base_{v}", F.coalesce(F.col(f"_base_{v}"), F.lit(0)).cast("long"))
-    return joined
-
-
-def replace_values(
-    updates: DataFrame,
-    location: str,
-    keys: Sequence[str],
-    values: Sequence[str],
-    batch_id: int,
-    partition_col: str,
-) -> DataFrame:
-    """Upsert full new ``values`` per key, recording the values they replace
-    (``prev_<value>``) and the batch that changed them; returns just the
-    changed rows, so a caller can derive what changed."""
-    spark = updates.sparkSession
-    base = _base_values(spark, updates, location, keys, values, batch_id, partition_col)
-    rows = _with_base(updates, base, keys, values).select(
-        *keys,
-        partition_col,
-        *[F.col(v).cast("long").alias(v) for v in values],
-        F.lit(batch_id).cast("long").alias(VERSION),
-        *[F.col(f"_base_{v}").alias(f"{PREVIOUS}{v}") for v in values],
-    )
-    # Materialise the new rows before their partitions are rewritten: they are
-    # computed from the rows being replaced.
-    rows = rows.checkpoint(eager=True)
-    upsert_partitions(rows, location, keys, partition_col)
-    return rows
-
-
-def add_deltas(
-    deltas: DataFrame,
-    location: str,
-    keys: Sequence[str],
-    values: Sequence[str],
-    batch_id: int,
-    partition_col: str,
-) -> DataFrame:
-    """Add per-key ``values`` deltas to the stored totals, exactly once per
-    batch: a replayed batch starts again from the totals it replaced."""
-    spark = deltas.sparkSession
-    base = _base_values(spark, deltas, location, keys, values, batch_id, partition_col)
-    rows = _with_base(deltas, base, keys, values).select(
-        *keys,
-        partition_col,
-        *[(F.col(f"_base_{v}") + F.col(v)).cast("long").alias(v) for v in values],
-        F.lit(batch_id).cast("long").alias(VERSION),
-        *[F.col(f"_base_{v}").alias(f"{PREVIOUS}{v}") for v in values],
-    ).checkpoint(eager=True)
-    upsert_partitions(rows, location, keys, partition_col)
-    return rows
+    values = [c for c in changes.columns if c not in (*keys, BATCH)]
+    start = compacted_up_to(spark, location)
+    rows = changes.where(F.col(BATCH) > start)
+    if up_to is not None:
+        rows = rows.where(F.col(BATCH) <= up_to)
+    if start >= 0:
+        together = spark.read.parquet(f"{location}/compacted/up_to={start}")
+        rows = rows.unionByName(together.withColumn(BATCH, F.lit(start)))
+    if only is not None:
+        rows = rows.join(only.select(*keys), list(keys), "left_semi")
+    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), BATCH).alias("latest"))
+    return latest.select(*keys, "latest.*")

@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from marquee.plans import activity, loading, reception, service, users
-from marquee.streaming import jobs
+from marquee.streaming import jobs, upsert
 from tests.oracle import rows_of_spark, rows_of_sql
 
 PARTS = 4
@@ -31,7 +31,6 @@ def _split(src: str, dst_dir: str, parts: int) -> list[str]:
 @pytest.fixture(scope="module")
 def streamed(spark, mid_dir):
     """A folder whose fact tables are folders of files, half of them present."""
-    spark.conf.set("spark.marquee.upsertBuckets", "8")
     base = tempfile.mkdtemp(prefix="marquee-stream-")
     tables = os.path.join(base, "tables")
     os.makedirs(tables)
@@ -45,7 +44,6 @@ def streamed(spark, mid_dir):
             pq.write_table(piece, path)
         pending.extend(pieces[PARTS // 2:])
     yield {"tables": tables, "root": os.path.join(base, "store"), "pending": pending}
-    spark.conf.unset("spark.marquee.upsertBuckets")
 
 
 def _complete(streamed):
@@ -96,18 +94,15 @@ def test_windowed_counts_are_hourly(spark, mid_dir, tmp_path):
 
 def test_upsert_survives_a_failed_batch(spark, mid_dir, tmp_path, monkeypatch):
     """A micro-batch that fails after writing part of its output is replayed on
-    restart; upserts carry full values, so nothing is counted twice."""
-    from marquee.streaming import upsert
-
-    real = upsert.upsert_partitions
+    restart from the rows before it, so nothing is counted twice."""
+    real = jobs.write_changes
     calls = {"n": 0}
 
-    def flaky(updates, location, keys, partition_col):
-        merged = real(updates, location, keys, partition_col)
+    def flaky(changes, location, keys, batch_id):
+        real(changes, location, keys, batch_id)
         calls["n"] += 1
-        if calls["n"] == 2:
-            raise RuntimeError("simulated failure after the pair table was written")
-        return merged
+        if calls["n"] == 5:
+            raise RuntimeError("simulated failure after the third batch wrote its pairs")
 
     tables = tmp_path / "tables"
     tables.mkdir()
@@ -118,16 +113,43 @@ def test_upsert_survives_a_failed_batch(spark, mid_dir, tmp_path, monkeypatch):
         for path, piece in _split(os.path.join(mid_dir, f"{name}.parquet"), str(folder), PARTS):
             pq.write_table(piece, path)
 
-    monkeypatch.setattr(upsert, "upsert_partitions", flaky)
+    monkeypatch.setattr(upsert, "COMPACT_EVERY", 2)
+    monkeypatch.setattr(jobs, "write_changes", flaky)
     root = str(tmp_path / "store")
     with pytest.raises(Exception):
         jobs.stream_sentiment_counts(spark, str(tables), root=root, max_files_per_trigger=1)
-    assert calls["n"] == 2
-    monkeypatch.setattr(upsert, "upsert_partitions", real)
+    assert calls["n"] == 5
+    monkeypatch.setattr(jobs, "write_changes", real)
     final = jobs.stream_sentiment_counts(spark, str(tables), root=root, max_files_per_trigger=1)
     assert rows_of_spark(final) == rows_of_sql(mid_dir, reception.SENTIMENT_COUNTS_SQL)
 
 
+def test_a_keyed_table_survives_stops_while_writing(spark, tmp_path):
+    place, schema = str(tmp_path / "table"), "k long, v string"
+
+    def write(rows, batch_id):
+        upsert.write_changes(spark.createDataFrame(rows, schema), place, ["k"], batch_id)
+
+    def table():
+        return dict(map(tuple, upsert.read_latest(spark, place, ["k"]).collect()))
+
+    assert upsert.read_latest(spark, place, ["k"]) is None
+    write([(1, "a"), (2, "a"), (None, "a")], 0)
+    write([(2, "b")], 1)
+    assert upsert.read_batch(spark, place, 1).count() == 1
+    assert table() == {1: "a", 2: "b", None: "a"}
+    # A compaction that stopped before its mark leaves rows that nobody reads.
+    spark.createDataFrame([(1, "partial")], schema).write.parquet(f"{place}/compacted/up_to=1")
+    assert table() == {1: "a", 2: "b", None: "a"}
+    upsert.compact(spark, place, ["k"], 1)
+    assert upsert.compacted_up_to(spark, place) == 1
+    # A batch that stopped after some of its rows is written again as a whole.
+    write([(1, "c")], 2)
+    write([(1, "c"), (3, "c")], 2)
+    upsert.compact(spark, place, ["k"], 1)
+    assert table() == {1: "c", 2: "b", 3: "c", None: "a"}
+
+
 def test_windowed_counts_drop_rows_later_than_the_allowance(spark, tmp_path):
     import datetime as dt
 
