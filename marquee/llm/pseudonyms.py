@@ -11,7 +11,8 @@ different, and without the key nothing leads back.
 * calendar dates: the day is permuted within its century, in whatever form it stands;
 * phone and social security numbers: digits permuted, punctuation and country code kept;
 * e-mail addresses: letters and digits before the top-level domain are permuted;
-* access keys and passwords: letters and digits of the value are permuted.
+* access keys and passwords: letters and digits of the value are permuted, however
+  long it is.
 
 Numbers and dates that fail their check are no personal data and stay as they are.
 """
@@ -28,10 +29,10 @@ from marquee.llm.tables import free_name, read_text_table
 ROUNDS = 8  # even, so that both halves end where they began
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
-_KEYWORD = r"(?:password|passwd|secret|token|api_?key)[\"']?\s{0,3}[:=]\s{0,3}[\"']?"
+_KEYWORD = r"(?i:password|passwd|secret|token|api_?key)[\"']?\s{0,3}[:=]\s{0,3}[\"']?"
 # Kind and pattern, in the order in which they are tried at a place.
 PATTERNS = {
-    "secret": rf"AKIA[0-9A-Z]{{16}}|{_KEYWORD}[A-Za-z0-9+/_-]{{8,200}}",
+    "secret": rf"AKIA[0-9A-Z]{{16}}|{_KEYWORD}[A-Za-z0-9+/_-]{{8,}}+",
     "email": r"[A-Za-z0-9._%+-]{1,64}@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63}){1,8}",
     "date": r"\d{4}-\d\d-\d\d|\d\d?\.\d\d?\.\d{4}|\d\d?/\d\d?/\d{4}",
     "ip": rf"{_OCTET}\.{_OCTET}\.{_OCTET}\.{_OCTET}",

@@ -84,6 +84,23 @@ def test_personal_data_gets_pseudonyms(spark):
     assert again["date"] == ".".join(reversed(found["date"].pseudonym.split("-")))
 
 
+def test_secrets_of_any_length_and_keyword_case_are_replaced_whole(spark):
+    # All secrets here are made up for the test.
+    values = ["a1B2" * 51, "x9/Y" * 5_000 + "-end", "5de7010ac6"]
+    heads = ["token=", "API_KEY=", "SECRET=", "Password: ", "apiKey: '"]
+    rows = [(head, value) for head in heads for value in values]
+    docs = spark.createDataFrame([(h, v, f"set {h}{v}, then") for h, v in rows], "head string, value string, text string")
+    hidden = {}
+    for r in pseudonyms.replace_personal_data(docs, "key", found="found").collect():
+        assert [f.kind for f in r.found] == ["secret"]
+        start, end = f"set {r.head}", ", then"
+        assert r.text.startswith(start) and r.text.endswith(end)
+        new = r.text[len(start) : -len(end)]
+        assert len(new) == len(r.value) and r.value[-9:] != new[-9:] and r.value[:9] != new[:9]
+        hidden.setdefault(r.value, set()).add(new)
+    assert [len(hidden[v]) for v in values] == [1, 1, 1]
+
+
 def test_a_permuted_number_meets_no_other(spark):
     numbers = spark.range(75 * 487).select(
         pseudonyms.permuted_number(F.col("id"), F.lit(75), F.lit(487), "key").alias("n")
