@@ -8,8 +8,13 @@ different, and without the key nothing leads back.
 * card numbers (valid Luhn check): all digits but the last are permuted and the
   check digit is made anew, so the pseudonym is valid too;
 * IPv4 addresses: the 32-bit number is permuted;
-* calendar dates: the day is permuted within its century, in whatever form it stands;
-* phone and social security numbers: digits permuted, punctuation and country code kept;
+* calendar dates: the day is permuted within its century and written in the order in
+  which it stood: year first, day first, or with slashes month first.  A slash date
+  that is none month first, as 25/12/1990, is read day first;
+* phone and social security numbers: digits permuted, punctuation and country code kept.
+  Phone numbers without country code are known in the forms usual in the United States,
+  the United Kingdom, France, Germany and Spain, and keep the first digits that show the
+  form; a count of nine digits written like a Spanish number is taken for one;
 * e-mail addresses: letters and digits before the top-level domain are permuted;
 * access keys and passwords: letters and digits of the value are permuted, however
   long it is.
@@ -30,15 +35,27 @@ ROUNDS = 8  # even, so that both halves end where they began
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
 _KEYWORD = r"(?i:password|passwd|secret|token|api_?key)[\"']?\s{0,3}[:=]\s{0,3}[\"']?"
+# National phone numbers: British and German (area code, then six digits or more), French
+# (pairs), any of these without blanks, and Spanish, unless part of a longer number.
+_NATIONAL = (
+    r"(?:\(0[1-9]\d{1,4}\) ?|0[1-9]\d{1,4}(?: ?[/-] ?| ))"
+    r"(?:\d{3,4}[ -]?\d{3,5}|\d\d(?:[ -]\d\d){2,3}|\d{3}(?:[ -]\d\d){2})"
+    r"|0[1-9](?:[ .-]?\d\d){4}|0[1-9]\d{8,10}"
+    r"|(?<!\d[ .,])(?:[6-9]\d\d(?: ?\d{3}){2}|[6-9]\d\d(?:[ .-]\d\d){3}|[89]\d[ -]\d{3}(?:[ -]?\d\d){2})"
+    r"(?![ .]\d{3}(?!\d)|[.,]\d)"
+)
+# What stays of a phone number: its country code, or what shows a national form.
+_PHONE_HEAD = r"(?:\+|00)\d{1,3}(?=\D)|\(?0[1-9]|[6-9](?=(?:\D?\d){8}\z)"
 # Kind and pattern, in the order in which they are tried at a place.
 PATTERNS = {
     "secret": rf"AKIA[0-9A-Z]{{16}}|{_KEYWORD}[A-Za-z0-9+/_-]{{8,}}+",
     "email": r"[A-Za-z0-9._%+-]{1,64}@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63}){1,8}",
-    "date": r"\d{4}-\d\d-\d\d|\d\d?\.\d\d?\.\d{4}|\d\d?/\d\d?/\d{4}",
-    "ip": rf"{_OCTET}\.{_OCTET}\.{_OCTET}\.{_OCTET}",
+    "date": r"\d{4}-\d\d-\d\d|\d\d?\.\d\d?\.\d{4}|\d\d?/\d\d?/\d{4}|\d\d?-\d\d?-\d{4}",
+    "ip": rf"(?!0\d(?:\.\d\d){{4}}(?!\d)){_OCTET}\.{_OCTET}\.{_OCTET}\.{_OCTET}",
     "card": r"\d{4}([ -]?)\d{4}\1\d{4}\1\d{1,7}|3\d{3}([ -]?)\d{6}\2\d{5}",
     "ssn": r"\d{3}-\d\d-\d{4}",
-    "phone": r"\+\d{1,3}[ .-]?\(?\d{1,4}\)?(?:[ .-]?\d{2,4}){2,4}|\(\d{3}\) ?\d{3}-\d{4}|\d{3}[.-]\d{3}[.-]\d{4}",
+    "phone": r"(?:\+\d{1,3}[ .-]?|00[1-9]\d{0,2}[ .-])\(?\d{1,4}\)?(?:[ .-]?\d{2,4}){2,4}|\(\d{3}\) ?\d{3}-\d{4}|\d{3}[.-]\d{3}[.-]\d{4}"
+    rf"|{_NATIONAL}",
 }
 _ANY = rf"(?<![A-Za-z0-9])(?=[A-Za-z0-9+(._%-])(?:{'|'.join(PATTERNS.values())})(?![A-Za-z0-9])"
 
@@ -163,13 +180,13 @@ def _ip(value: Column, key: str) -> Column:
 
 def _date(value: Column, key: str) -> Column:
     """A century has 36,524 days, or 36,525 if its first year is a leap year."""
-    parts = F.split(value, "[-./]")
-    year, first, second = F.try_element_at(parts, F.lit(3)), *(F.lpad(F.element_at(parts, i), 2, "0") for i in (1, 2))
-    iso = (
-        F.when(value.contains("-"), value)
-        .when(value.contains("."), F.concat_ws("-", year, second, first))
-        .otherwise(F.concat_ws("-", year, first, second))
-    )
+    parts = F.transform(F.split(value, "[-./]"), lambda p: F.lpad(p, F.greatest(F.length(p), F.lit(2)), "0"))
+
+    def read(*order: int) -> Column:
+        return F.try_to_date(F.concat_ws("-", *[F.try_element_at(parts, F.lit(i)) for i in order]), "yyyy-MM-dd")
+
+    slashes, year_first = value.contains("/"), F.regexp(value, F.lit(r"\A\d{4}"))
+    month_first = F.when(slashes, read(3, 1, 2))
 
     def moved(day: Column) -> Column:
         first = F.concat(F.substring(day.cast("string"), 1, 2), F.lit("00-01-01")).cast("date")
@@ -180,12 +197,14 @@ def _date(value: Column, key: str) -> Column:
 
     def written(day: Column) -> Column:
         return (
-            F.when(value.contains("-"), F.date_format(day, "yyyy-MM-dd"))
+            F.when(year_first, F.date_format(day, "yyyy-MM-dd"))
+            .when(month_first.isNotNull(), F.date_format(day, "MM/dd/yyyy"))
+            .when(slashes, F.date_format(day, "dd/MM/yyyy"))
             .when(value.contains("."), F.date_format(day, "dd.MM.yyyy"))
-            .otherwise(F.date_format(day, "MM/dd/yyyy"))
+            .otherwise(F.date_format(day, "dd-MM-yyyy"))
         )
 
-    valid = F.try_to_date(iso, "yyyy-MM-dd")
+    valid = F.when(year_first, read(1, 2, 3)).otherwise(F.coalesce(month_first, read(3, 2, 1)))
     return F.when(valid >= F.lit("1000-01-01").cast("date"), _with(_with(valid, moved), written))
 
 
@@ -207,7 +226,7 @@ def _pseudonym(found: Column, key: str) -> Column:
         .when(kind == "ip", _ip(value, key))
         .when(kind == "card", _card(value, key))
         .when(kind == "ssn", _refilled(value, permuted_characters(_digits(value), key + ":ssn")))
-        .when(kind == "phone", _after(r"\+\d{1,3}(?=\D)", value, "", key + ":phone"))
+        .when(kind == "phone", _after(_PHONE_HEAD, value, "", key + ":phone"))
     )
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import re
 import struct
+from datetime import datetime
 
 import pytest
 import tiktoken
@@ -101,6 +102,37 @@ def test_secrets_of_any_length_and_keyword_case_are_replaced_whole(spark):
     assert [len(hidden[v]) for v in values] == [1, 1, 1]
 
 
+def test_dates_are_read_in_either_order_and_written_back_in_it(spark):
+    # All dates here are made up for the test.
+    forms = {"1990-12-25": "%Y-%m-%d", "12/25/1990": "%m/%d/%Y", "25/12/1990": "%d/%m/%Y", "25.12.1990": "%d.%m.%Y",
+             "25-12-1990": "%d-%m-%Y"}
+    rows = [(v, f"le {v}, puis 31/02/1990 et 13/13/1990") for v in forms]
+    out = pseudonyms.replace_personal_data(spark.createDataFrame(rows, "value string, text string"), "key", found="found")
+    days = set()
+    for r in out.collect():
+        assert [(f.kind, f.value) for f in r.found] == [("date", r.value)]
+        assert r.text == f"le {r.found[0].pseudonym}, puis 31/02/1990 et 13/13/1990"
+        days.add(datetime.strptime(r.found[0].pseudonym, forms[r.value]))
+    assert len(days) == 1 and days != {datetime(1990, 12, 25)}
+
+
+def test_national_phone_numbers_are_replaced_and_other_numbers_stay(spark):
+    # All phone numbers here are made up for the test.
+    phones = [
+        "06 12 34 56 78", "06.12.34.56.78", "0612345678", "0171 2345678", "030/1234567", "(089) 123 45 67",
+        "01712345678", "020 7946 0958", "07700 900123", "612 345 678", "612 34 56 78", "91 123 45 67", "612345678",
+        "0049 171 2345678", "555-123-4567", "(555) 123-4567",
+    ]
+    others = ["1 612 345 678", "612 345 678 901", "612 345 678,50", "12 345 678", "version 2.0.1", "2019 2020 2021", "00012345"]
+    docs = spark.createDataFrame([(v, f"tel. {v}, x") for v in phones + others], "value string, text string")
+    for r in pseudonyms.replace_personal_data(docs, "key", found="found").collect():
+        assert [(f.kind, f.value) for f in r.found] == ([("phone", r.value)] if r.value in phones else [])
+        for f in r.found:
+            assert r.text == f"tel. {f.pseudonym}, x" and f.pseudonym != f.value
+            assert re.sub(r"\d", "0", f.pseudonym) == re.sub(r"\d", "0", f.value)
+            assert re.fullmatch(pseudonyms.PATTERNS["phone"], f.pseudonym)
+
+
 def test_a_permuted_number_meets_no_other(spark):
     numbers = spark.range(75 * 487).select(
         pseudonyms.permuted_number(F.col("id"), F.lit(75), F.lit(487), "key").alias("n")
