@@ -3,8 +3,9 @@
 A signature is a regular expression over a text's words.  It runs only on texts that
 hold its keyword, so most texts cost one look-up per word.  Signatures are made from a
 list of licenses and a list of ways to refer to one.  Where detections overlap, those
-that lie inside a detection of the same or a higher priority are dropped: "licensed
-under the Apache License 2.0" is one detection, not three.
+that lie inside a longer one of the same rank, or inside any of a higher rank, are
+dropped: "licensed under the Apache License 2.0" is one detection, not three, and "GNU
+Lesser General Public License 3" names no GPL.
 """
 
 from __future__ import annotations
@@ -96,9 +97,11 @@ _RESULT = (
 
 @dataclass(frozen=True)
 class Signature:
-    """A rule; of two detections in one place the one with the lower order counts."""
+    """A rule; of two detections in one place the one with the lower order counts.
+    Rules with the same way to refer to a license share a rank."""
 
     order: int
+    rank: int
     label: str
     keyword: bytes
     pattern: re.Pattern[bytes]
@@ -111,23 +114,34 @@ def _whole_words(pattern: str) -> re.Pattern[bytes]:
 
 def signatures() -> list[Signature]:
     """All rules in order of priority."""
-    rules = [(label, key, way.format(name), sure) for way, sure in REFERENCES for label, (key, name) in LICENSES.items()]
-    rules += NOTICES
-    return [Signature(i, label, key.encode(), _whole_words(p), sure) for i, (label, key, p, sure) in enumerate(rules)]
+    rules = [
+        (rank, label, key, way.format(name), sure)
+        for rank, (way, sure) in enumerate(REFERENCES)
+        for label, (key, name) in LICENSES.items()
+    ]
+    rules += [(len(REFERENCES), *notice) for notice in NOTICES]
+    return [Signature(i, k, label, key.encode(), _whole_words(p), sure) for i, (k, label, key, p, sure) in enumerate(rules)]
+
+
+def _within(place: tuple[int, int], others: list[tuple[int, int]]) -> bool:
+    """Whether a place lies inside a longer one of ``others``, which are in order and apart."""
+    at = bisect_right(others, place[0], key=lambda o: o[0])
+    return bool(at) and others[at - 1] != place and others[at - 1][1] >= place[1]
 
 
 def detect(text: bytes, held: set[bytes], rules: list[Signature]) -> list[tuple[int, int, Signature]]:
     """Places ``(start, end, rule)`` in a text of words joined by blanks, without those
-    that lie inside one of a rule that comes earlier."""
+    that lie inside one of an earlier rule or a longer one of a rule of the same rank."""
     kept: list[tuple[int, int, Signature]] = []
     starts: list[int] = []
     reach: list[int] = []  # furthest end of the places kept that start here or before
     for rule in rules:
         if rule.keyword in held:
             places = [m.span() for m in rule.pattern.finditer(text)]
-            new = [(a, b, rule) for a, b in places if not (at := bisect_right(starts, a)) or reach[at - 1] < b]
+            new = [(a, b) for a, b in places if not (at := bisect_right(starts, a)) or reach[at - 1] < b]
             if new:
-                kept = sorted(kept + new, key=lambda k: (k[0], k[2].order))
+                kept = [k for k in kept if k[2].rank != rule.rank or not _within(k[:2], new)]
+                kept = sorted(kept + [(a, b, rule) for a, b in new], key=lambda k: (k[0], k[2].order))
                 starts, reach = [a for a, _, _ in kept], list(accumulate((b for _, b, _ in kept), max))
     return kept
 

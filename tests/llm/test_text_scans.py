@@ -49,6 +49,22 @@ def test_an_earlier_rule_hides_what_lies_inside_its_place(docs):
     assert len(licenses.signatures()) > 200
 
 
+def licenses_in(text):
+    own = words(text)
+    found = licenses.detect(" ".join(own).encode(), {w.encode() for w in own}, licenses.signatures())
+    return {rule.label for _, _, rule in found}
+
+
+def test_a_license_name_inside_a_longer_one_is_not_reported():
+    for lead in ("", "Licensed under the ", "See the "):
+        assert licenses_in(f"{lead}GNU Lesser General Public License 3") == {"lgpl-3.0"}
+        assert licenses_in(f"{lead}GNU Lesser General Public License v2.1") == {"lgpl-2.1"}
+        assert licenses_in(f"{lead}GNU Affero General Public License 3") == {"agpl-3.0"}
+        assert licenses_in(f"{lead}GNU General Public License 3") == {"gpl-3.0"}
+    both = "GNU General Public License 3 or GNU Lesser General Public License 3"
+    assert licenses_in(both) == {"gpl-3.0", "lgpl-3.0"}
+
+
 def test_ids_equal_those_of_a_published_encoder_and_decode_to_the_text(spark, docs):
     ranks = byte_pairs.default_ranks()
     pattern = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
