@@ -1,8 +1,10 @@
 """License and copyright notices in texts, by ordered signature rules.
 
 A signature is a regular expression over a text's words.  It runs only on texts that
-hold its keyword, so most texts cost one look-up per word.  Signatures are made from a
-list of licenses and a list of ways to refer to one.  Where detections overlap, those
+hold one of its keywords, so most texts cost one look-up per word.  Signatures know
+identifiers, addresses and sentences of license texts, names of licenses, and notices
+that name none; a name counts together with the words that refer to it, which decide how
+sure it is.  Where detections overlap, those
 that lie inside a longer one of the same rank, or inside any of a higher rank, are
 dropped: "licensed under the Apache License 2.0" is one detection, not three, and "GNU
 Lesser General Public License 3" names no GPL.
@@ -12,73 +14,33 @@ from __future__ import annotations
 
 import re
 from bisect import bisect_right
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import cache
 from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marquee.llm.license_rules import LICENSE_WORDS, ORDINARY, license_marks, license_names
 from marquee.llm.tables import read_text_table
 from marquee.llm.words import utf8, words_of
 
 # Notices reported wherever their words stand in a row, whatever else is found there.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
-# Label: keyword that every reference holds, and the license's name in lower-case words.
-LICENSES = {
-    "afl-3.0": ("academic", r"academic free licen[sc]e(?: version| v)? ?3(?: 0)?"),
-    "agpl-3.0": ("affero", r"(?:gnu )?affero general public licen[sc]e(?: version| v)? ?3(?: 0)?"),
-    "apache-1.1": ("apache", r"apache (?:software )?licen[sc]e(?: version| v)? ?1 1"),
-    "apache-2.0": ("apache", r"apache (?:software )?licen[sc]e(?: version| v)? ?2(?: 0)?"),
-    "artistic-2.0": ("artistic", r"artistic licen[sc]e(?: version| v)? ?2(?: 0)?"),
-    "bsd-2-clause": ("bsd", r"(?:simplified bsd|bsd 2 clause|2 clause bsd)(?: licen[sc]e)?"),
-    "bsd-3-clause": ("bsd", r"(?:new bsd|modified bsd|bsd 3 clause|3 clause bsd)(?: licen[sc]e)?"),
-    "bsl-1.0": ("boost", r"boost software licen[sc]e(?: version)?(?: 1 0)?"),
-    "cc0-1.0": ("cc0", r"cc0(?: 1 0)?(?: universal)?"),
-    "cc-by-3.0": ("cc", r"cc by 3 0"),
-    "cc-by-4.0": ("cc", r"cc by 4 0"),
-    "cc-by-nc-3.0": ("cc", r"cc by nc 3 0"),
-    "cc-by-nc-4.0": ("cc", r"cc by nc 4 0"),
-    "cc-by-nc-nd-4.0": ("cc", r"cc by nc nd 4 0"),
-    "cc-by-nc-sa-4.0": ("cc", r"cc by nc sa 4 0"),
-    "cc-by-nd-4.0": ("cc", r"cc by nd 4 0"),
-    "cc-by-sa-3.0": ("cc", r"cc by sa 3 0"),
-    "cc-by-sa-4.0": ("cc", r"cc by sa 4 0"),
-    "cddl-1.0": ("distribution", r"common development and distribution licen[sc]e(?: 1 0)?"),
-    "epl-1.0": ("eclipse", r"eclipse public licen[sc]e(?: version| v)? ?1(?: 0)?"),
-    "epl-2.0": ("eclipse", r"eclipse public licen[sc]e(?: version| v)? ?2(?: 0)?"),
-    "eupl-1.2": ("union", r"european union public licen[sc]e(?: version| v)?(?: ?1 2)?"),
-    "gfdl-1.3": ("documentation", r"gnu free documentation licen[sc]e(?: version| v)?(?: ?1 3)?"),
-    "gpl-2.0": ("general", r"(?:gnu )?general public licen[sc]e(?: version| v)? ?2(?: 0)?"),
-    "gpl-3.0": ("general", r"(?:gnu )?general public licen[sc]e(?: version| v)? ?3(?: 0)?"),
-    "isc": ("isc", r"isc licen[sc]e"),
-    "lgpl-2.1": ("lesser", r"(?:gnu )?lesser general public licen[sc]e(?: version| v)? ?2 1"),
-    "lgpl-3.0": ("lesser", r"(?:gnu )?lesser general public licen[sc]e(?: version| v)? ?3(?: 0)?"),
-    "mit": ("mit", r"mit licen[sc]e"),
-    "mpl-1.1": ("mozilla", r"mozilla public licen[sc]e(?: version| v)? ?1 1"),
-    "mpl-2.0": ("mozilla", r"mozilla public licen[sc]e(?: version| v)? ?2(?: 0)?"),
-    "ms-pl": ("microsoft", r"microsoft public licen[sc]e"),
-    "odbl-1.0": ("odbl", r"odbl(?: 1 0)?"),
-    "ofl-1.1": ("sil", r"sil open font licen[sc]e(?: version| v)?(?: ?1 1)?"),
-    "postgresql": ("postgresql", r"postgresql licen[sc]e"),
-    "psf-2.0": ("python", r"python software foundation licen[sc]e(?: version 2)?"),
-    "unlicense": ("unlicense", r"(?:the )?unlicense"),
-    "wtfpl": ("wtfpl", r"wtfpl"),
-    "zlib": ("zlib", r"zlib licen[sc]e"),
-    "zpl-2.1": ("zope", r"zope public licen[sc]e(?: version| v)?(?: ?2 1)?"),
-}
-
-# Ways to refer to a license, most telling first: expression and confidence.
+# Ways to refer to a license, most telling first: the words before its name, and confidence.
 REFERENCES = (
-    (r"(?:is |are )?(?:dual )?licen[sc]ed (?:to you )?under (?:the )?(?:terms of (?:the )?)?{}", 0.95),
-    (r"(?:released|distributed|published|available|provided) under (?:the )?(?:terms of (?:the )?)?{}", 0.9),
-    (r"subject to (?:the )?(?:terms (?:and conditions )?of (?:the )?)?{}", 0.85),
-    (r"under (?:the )?{}", 0.8),
-    (r"(?:see|read) (?:the )?{}", 0.6),
-    (r"{}", 0.7),
+    (r"(?:is |are )?(?:dual )?licen[sc]ed (?:to you )?under (?:the )?(?:terms of (?:the )?)?", 0.95),
+    (r"(?:released|distributed|published|available|provided) under (?:the )?(?:terms of (?:the )?)?", 0.9),
+    (r"subject to (?:the )?(?:terms (?:and conditions )?of (?:the )?)?", 0.85),
+    (r"under (?:the )?(?:terms of (?:the )?)?", 0.8),
+    (r"(?:see|read) (?:the )?", 0.6),
 )
+REFERENCE_BYTES = 100  # more than any of them takes
+NAME_CONFIDENCE = 0.7  # of a name that nothing refers to
+MARK_CONFIDENCE = 0.95
 # Notices that name no license.
 NOTICES = (
     ("copyright", "copyright", r"copyright (?:c )?(?:19|20)\d\d(?: (?:19|20)\d\d)?", 0.6),
@@ -89,6 +51,9 @@ NOTICES = (
 )
 PHRASE_CONFIDENCE = 0.5
 
+_MARK, _NAME, _NOTICE = range(3)  # ranks
+_LICENSE_WORDS = frozenset(w.encode() for w in LICENSE_WORDS)
+
 _RESULT = (
     "struct<n_words:bigint,phrases:array<struct<label:string,first:bigint>>,"
     "detections:array<struct<label:string,first:bigint,words:bigint,confidence:double>>>"
@@ -98,29 +63,52 @@ _RESULT = (
 @dataclass(frozen=True)
 class Signature:
     """A rule; of two detections in one place the one with the lower order counts.
-    Rules with the same way to refer to a license share a rank."""
+    Marks, names and notices have a rank each."""
 
     order: int
     rank: int
     label: str
-    keyword: bytes
+    keywords: frozenset[bytes]  # words of which a text holds one
+    ordinary: frozenset[bytes]  # the same for texts that also speak of a license
     pattern: re.Pattern[bytes]
     confidence: float
 
+    def may_match(self, held: set[bytes]) -> bool:
+        return not held.isdisjoint(self.keywords) or not (
+            held.isdisjoint(self.ordinary) or held.isdisjoint(_LICENSE_WORDS)
+        )
+
 
 def _whole_words(pattern: str) -> re.Pattern[bytes]:
     return re.compile(rf"(?<![^ ])(?:{pattern})(?![^ ])".encode())
 
 
-def signatures() -> list[Signature]:
+@cache
+def signatures() -> tuple[Signature, ...]:
     """All rules in order of priority."""
-    rules = [
-        (rank, label, key, way.format(name), sure)
-        for rank, (way, sure) in enumerate(REFERENCES)
-        for label, (key, name) in LICENSES.items()
-    ]
-    rules += [(len(REFERENCES), *notice) for notice in NOTICES]
-    return [Signature(i, k, label, key.encode(), _whole_words(p), sure) for i, (k, label, key, p, sure) in enumerate(rules)]
+    rules = [(_MARK, *mark, MARK_CONFIDENCE) for mark in license_marks()]
+    rules += [(_NAME, *name, NAME_CONFIDENCE) for name in license_names()]
+    rules += [(_NOTICE, label, key, pattern, sure) for label, key, pattern, sure in NOTICES]
+    return tuple(
+        Signature(
+            i, rank, label, frozenset(k.encode() for k in keys.split() if k not in ORDINARY),
+            frozenset(k.encode() for k in keys.split() if k in ORDINARY), _whole_words(pattern), sure,
+        )
+        for i, (rank, label, keys, pattern, sure) in enumerate(rules)
+    )
+
+
+@cache
+def _references() -> tuple[tuple[re.Pattern[bytes], float], ...]:
+    return tuple((re.compile(rf"(?<![^ ])(?:{way})\Z".encode()), sure) for way, sure in REFERENCES)
+
+
+def _referred(text: bytes, start: int) -> tuple[int, float]:
+    """Where the reference to the name at ``start`` begins, and how sure it makes it."""
+    for way, sure in _references():
+        if found := way.search(text, max(0, start - REFERENCE_BYTES), start):
+            return found.start(), sure
+    return start, NAME_CONFIDENCE
 
 
 def _within(place: tuple[int, int], others: list[tuple[int, int]]) -> bool:
@@ -129,20 +117,25 @@ def _within(place: tuple[int, int], others: list[tuple[int, int]]) -> bool:
     return bool(at) and others[at - 1] != place and others[at - 1][1] >= place[1]
 
 
-def detect(text: bytes, held: set[bytes], rules: list[Signature]) -> list[tuple[int, int, Signature]]:
-    """Places ``(start, end, rule)`` in a text of words joined by blanks, without those
-    that lie inside one of an earlier rule or a longer one of a rule of the same rank."""
-    kept: list[tuple[int, int, Signature]] = []
+def detect(text: bytes, held: set[bytes], rules: Iterable[Signature]) -> list[tuple[int, int, Signature, float]]:
+    """Places ``(start, end, rule, confidence)`` in a text of words joined by blanks, without
+    those that lie inside one of an earlier rule or a longer one of a rule of the same rank."""
+    kept: list[tuple[int, int, Signature, float]] = []
     starts: list[int] = []
     reach: list[int] = []  # furthest end of the places kept that start here or before
     for rule in rules:
-        if rule.keyword in held:
-            places = [m.span() for m in rule.pattern.finditer(text)]
-            new = [(a, b) for a, b in places if not (at := bisect_right(starts, a)) or reach[at - 1] < b]
+        if rule.may_match(held):
+            new = []
+            for found in rule.pattern.finditer(text):
+                a, b = found.span()
+                if not (at := bisect_right(starts, a)) or reach[at - 1] < b:
+                    a, sure = _referred(text, a) if rule.rank == _NAME else (a, rule.confidence)
+                    new.append((a, b, rule, sure))
             if new:
-                kept = [k for k in kept if k[2].rank != rule.rank or not _within(k[:2], new)]
-                kept = sorted(kept + [(a, b, rule) for a, b in new], key=lambda k: (k[0], k[2].order))
-                starts, reach = [a for a, _, _ in kept], list(accumulate((b for _, b, _ in kept), max))
+                places = [n[:2] for n in new]
+                kept = [k for k in kept if k[2].rank != rule.rank or not _within(k[:2], places)]
+                kept = sorted(kept + new, key=lambda k: (k[0], k[2].order))
+                starts, reach = [k[0] for k in kept], list(accumulate((k[1] for k in kept), max))
     return kept
 
 
@@ -154,7 +147,7 @@ def license_notices(text: Column) -> Column:
     def scan(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         rules = signatures()
         phrases = [(label, _whole_words(p), p.encode().split()[-1]) for p, label in PHRASES.items()]
-        keywords = {r.keyword for r in rules} | {last for _, _, last in phrases}
+        keywords = _LICENSE_WORDS.union(*(r.keywords | r.ordinary for r in rules), (last for _, _, last in phrases))
         place = pa.struct([("label", pa.string()), ("first", pa.int64())])
         found = pa.struct(
             [("label", pa.string()), ("first", pa.int64()), ("words", pa.int64()), ("confidence", pa.float64())]
@@ -178,8 +171,8 @@ def license_notices(text: Column) -> Column:
                 detected.append(
                     [
                         {"label": r.label, "first": bisect_right(ends, a), "words": own.count(b" ", a, b) + 1,
-                         "confidence": r.confidence}
-                        for a, b, r in (detect(own, held, rules) if held else ())
+                         "confidence": sure}
+                        for a, b, r, sure in (detect(own, held, rules) if held else ())
                     ]
                 )
             yield pa.StructArray.from_arrays(

@@ -11,7 +11,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
-from marquee.llm import byte_pairs, decontamination, licenses, pseudonyms, url_filter
+from marquee.llm import byte_pairs, decontamination, license_rules, licenses, pseudonyms, url_filter
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -52,7 +52,55 @@ def test_an_earlier_rule_hides_what_lies_inside_its_place(docs):
 def licenses_in(text):
     own = words(text)
     found = licenses.detect(" ".join(own).encode(), {w.encode() for w in own}, licenses.signatures())
-    return {rule.label for _, _, rule in found}
+    return {rule.label for _, _, rule, _ in found}
+
+
+NOTICES = {
+    "SPDX-License-Identifier: MIT": {"mit"},
+    "SPDX-License-Identifier: GPL-2.0-or-later OR BSD-3-Clause": {"gpl-2.0", "bsd-3-clause"},
+    "SPDX-License-Identifier: BSD-3-Clause-Clear": {"bsd-3-clause-clear"},
+    "This crate is Apache-2.0.": {"apache-2.0"},
+    "Licence: GPLv3": {"gpl-3.0"},
+    "The file is under the GPL.": {"gpl"},
+    "Released under MPL 2.0": {"mpl-2.0"},
+    "Licensed under the Mozilla Public License": {"mpl"},
+    "GNU Free Documentation License, Version 1.2": {"gfdl-1.2"},
+    "Creative Commons Attribution 4.0 International License": {"cc-by-4.0"},
+    "Creative Commons Attribution-NonCommercial-ShareAlike 3.0 Unported": {"cc-by-nc-sa-3.0"},
+    "Creative Commons Namensnennung 4.0": {"cc-by-4.0"},
+    "https://creativecommons.org/licenses/by-sa/4.0/": {"cc-by-sa-4.0"},
+    "You may obtain a copy of the License at\n\n    http://www.apache.org/licenses/LICENSE-2.0": {"apache-2.0"},
+    "Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated "
+    'documentation files (the "Software"), to deal\nin the Software without restriction, including without limitation '
+    "the rights\nto use, copy, modify, merge, publish, distribute, sublicense, and/or sell": {"mit"},
+    "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General "
+    "Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your "
+    "option) any later version.": {"lgpl-2.1"},
+    "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public "
+    "License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any "
+    "later version.": {"gpl-3.0"},
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+    "following conditions are met: 3. Neither the name of the copyright holder nor the names of its contributors may be "
+    "used to endorse or promote products derived from this software": {"bsd", "bsd-3-clause"},
+    "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+    "granted, provided that the above copyright notice and this permission notice appear in all copies. THE SOFTWARE IS "
+    'PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES': {"isc"},
+    "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.": {"mpl-2.0"},
+    "This is free and unencumbered software released into the public domain.": {"unlicense"},
+    "Voiture au GPL, Apache 2.0.48, mit 0 Punkten, zero, an open library in general": set(),
+}
+
+
+def test_usual_license_notices_get_the_label_of_their_license():
+    assert {text: licenses_in(text) for text in NOTICES} == NOTICES
+
+
+def test_every_license_name_and_identifier_is_found():
+    for spdx_id in license_rules.SPDX_IDS:
+        assert licenses_in(f"SPDX-License-Identifier: {spdx_id}") == {spdx_id.lower()}
+    for family, (_, _, short, versions) in license_rules.FAMILIES.items():
+        for version in versions.split() if short else ():
+            assert licenses_in(f"{short.upper()}-{version}") == {f"{family}-{version}"}
 
 
 def test_a_license_name_inside_a_longer_one_is_not_reported():
