@@ -2,8 +2,14 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
+from marquee.sources.storage import store_root
+
 
 def read_text_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """The table ``name`` (documents, labels, benchmark, pages, embeddings)."""
@@ -16,3 +22,15 @@ def free_name(df: DataFrame, base: str) -> str:
     while base.lower() in taken:
         base += "_"
     return base
+
+
+@contextmanager
+def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A new folder that all executors share, removed when the block ends.  Whatever is
+    still read after that must have been written elsewhere by then."""
+    folder = f"{store_root(spark)}/marquee/{purpose}-{uuid.uuid4().hex}"
+    try:
+        yield folder
+    finally:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
