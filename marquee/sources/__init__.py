@@ -3,6 +3,7 @@
 from .tables import (
     SCHEMAS,
     read_movies,
+    read_panel_ratings,
     read_ratings,
     read_review_corpus,
     read_review_dump,
@@ -18,6 +19,7 @@ __all__ = [
     "dataset_key",
     "ensure_checkpoint_dir",
     "read_movies",
+    "read_panel_ratings",
     "read_ratings",
     "read_review_corpus",
     "read_review_dump",

@@ -74,6 +74,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "movie_catalog": MOVIE_CATALOG,
     "movie_ratings": MOVIE_RATINGS,
     "movie_tags": MOVIE_TAGS,
+    "panel_ratings": MOVIE_RATINGS,
     "review_corpus": REVIEW_CORPUS,
     "review_dump": REVIEW_DUMP,
     "service_requests": SERVICE_REQUESTS,
@@ -98,6 +99,10 @@ def read_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "movie_ratings")
 
 
+def read_panel_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "panel_ratings")
+
+
 def read_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "movie_tags")
 

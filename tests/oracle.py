@@ -12,6 +12,7 @@ TABLES = [
     "movie_catalog",
     "movie_ratings",
     "movie_tags",
+    "panel_ratings",
     "review_corpus",
     "review_dump",
     "service_requests",

@@ -332,3 +332,21 @@ def test_ranking_genres_reads_ratings_once(spark, small_dir):
 
     plan = reception.genre_top_movies(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("rated_at") == 1  # a column that only the scan of ratings lists
+
+
+def test_the_last_value_of_a_repeated_json_key_counts(spark):
+    # Made-up request bodies.
+    bodies = {
+        '{"movie":"a","movie":"b"}': ("b", None),
+        '{"movie":1,"movie":"b"}': ("b", None),
+        '{"movie":"b","movie":1}': (None, "missing_field"),
+        '{"movie":"a","x":1,"x":{"y":1,"y":2}}': ("a", None),
+        '{"movie":"a"} x': (None, "bad_json"),
+        '{"movie":"a"},{"movie":"b"}': (None, "bad_json"),
+        '{"movie":"a","movie":"b"': (None, "bad_json"),
+        "{'movie':'a'}": (None, "bad_json"),
+        '["movie"]': (None, "missing_field"),
+    }
+    rows = spark.createDataFrame([("/movie", b) for b in bodies], "route string, body string")
+    got = {r.body: (r.title, r.reason) for r in requests.classify_requests(rows).collect()}
+    assert got == bodies
