@@ -20,10 +20,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """Every job by name."""
-    from .plans import activity, discovery, loading, reception, recommender, reviews, service, users
+    from .plans import activity, discovery, imports, loading, reception, recommender, reviews, service, users
     from .streaming import jobs as streaming
 
-    modules = [loading, reception, users, activity, reviews, recommender, discovery, service, streaming]
+    modules = [loading, reception, users, activity, reviews, recommender, discovery, imports, service, streaming]
     found: dict[str, Callable[[SparkSession, str], DataFrame]] = {}
     for module in modules:
         for name in getattr(module, "JOBS", ()):

@@ -69,6 +69,23 @@ def write_tsv(rows: DataFrame, location: str) -> None:
     )
 
 
+TSV_HEADER = "id\tdocument\tlabel"
+
+
+def classify_tsv_lines(lines: DataFrame) -> DataFrame:
+    """Tab-separated review lines with ``reason``, the first that applies: ``fields`` without
+    exactly three, ``bad_id``, ``bad_label``; or NULL, and then their ``id``, ``document`` (NULL
+    if empty) and ``label``."""
+    fields = F.split("line", "\t", -1)
+    number = F.when(fields[0].rlike(r"^-?[0-9]+\z"), fields[0].try_cast("bigint"))
+    reason = (
+        F.when(F.size(fields) != 3, "fields").when(number.isNull(), "bad_id").when(~fields[2].isin("0", "1"), "bad_label")
+    )
+    values = {"id": number, "document": F.nullif(fields[1], F.lit("")), "label": fields[2].try_cast("int")}
+    whole = F.col("reason").isNull()
+    return lines.select("line", reason.alias("reason")).select("line", "reason", *[F.when(whole, v).alias(c) for c, v in values.items()])
+
+
 def flat_review_dump(records: DataFrame) -> DataFrame:
     """Raw review records with the votes struct split into two columns."""
     return records.select(

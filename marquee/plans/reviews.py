@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ..operators import reviews
-from ..sources import read_review_corpus, read_review_dump
+from ..operators import labelling, reviews
+from ..sources import read_review_corpus, read_review_dump, table_location, write_table
 
 LABEL_COUNTS_SQL = "SELECT label, count(*) AS n_reviews FROM review_corpus GROUP BY label"
 
@@ -50,8 +51,28 @@ def review_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+LABELLER = "models/review_labeller"
+
+
+def label_raw_reviews(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Label the raw review records by a model learned from the labelled reviews.
+
+    One labelled review in five is held out of a first training; the accuracy there is
+    written beside the final model, which learns from all of them.
+    """
+    labelled = read_review_corpus(spark, tables_dir)
+    held_out = F.pmod(F.xxhash64("id"), F.lit(5)) == 0
+    location = table_location(spark, tables_dir, LABELLER, root)
+    trial = labelling.fit_labeller(labelled.where(~held_out))
+    write_table(labelling.accuracy(trial, labelled.where(held_out)), f"{location}_accuracy")
+    model = labelling.fit_labeller(labelled)
+    model.write().overwrite().save(location)
+    return labelling.with_labels(model, read_review_dump(spark, tables_dir).select("id", "source_file", "text"))
+
+
 # Jobs of this module, runnable by name (``python -m marquee JOB ...``).
 JOBS = (
+    "label_raw_reviews",
     "label_counts",
     "reviews_by_label",
     "reviews_in_batch",

@@ -16,7 +16,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from .tables import REVIEW_CORPUS, REVIEW_DUMP
 
@@ -36,8 +35,9 @@ def _csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
     )
 
 
-def _epoch_seconds(c: Column) -> Column:
-    return F.timestamp_seconds(c.try_cast("bigint"))
+def _epoch_seconds(raw: DataFrame, name: str) -> Column:
+    """A column of epoch seconds as a timestamp; NULL if the files lack it."""
+    return F.timestamp_seconds((F.col(name) if name in raw.columns else F.lit(None)).try_cast("bigint"))
 
 
 def read_movies_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -61,7 +61,7 @@ def read_ratings_csv(spark: SparkSession, path: str) -> DataFrame:
         F.col("userId").try_cast("bigint").alias("user_id"),
         F.col("movieId").try_cast("bigint").alias("movie_id"),
         F.col("rating"),
-        _epoch_seconds(F.col("timestamp")).alias("rated_at"),
+        _epoch_seconds(raw, "timestamp").alias("rated_at"),
     )
 
 
@@ -72,7 +72,7 @@ def read_tags_csv(spark: SparkSession, path: str) -> DataFrame:
         F.col("userId").try_cast("bigint").alias("user_id"),
         F.col("movieId").try_cast("bigint").alias("movie_id"),
         F.col("tag"),
-        _epoch_seconds(F.col("timestamp")).alias("tagged_at"),
+        _epoch_seconds(raw, "timestamp").alias("tagged_at"),
     )
 
 
@@ -99,11 +99,15 @@ def read_review_json(spark: SparkSession, path: str, multi_line: bool = True) ->
 
     The fixed schema is applied at the source instead of being inferred, so a
     file that happens to lack a field still yields every column.  ``source_file``
-    is the name of the file a record came from.
+    is what the record says, or else the name of the file it came from.
     """
-    record_fields = [f for f in REVIEW_DUMP.fields if f.name != "source_file"]
-    raw = spark.read.json(path, schema=StructType(record_fields), multiLine=multi_line)
-    with_file = raw.withColumn(
-        "source_file", F.regexp_extract(F.col("_metadata.file_path"), r"([^/]*)$", 1)
-    )
-    return with_file.select(*REVIEW_DUMP.fieldNames())
+    raw = spark.read.json(path, schema=REVIEW_DUMP, multiLine=multi_line, recursiveFileLookup=True)
+    file_name = F.regexp_extract(F.col("_metadata.file_path"), r"([^/]*)$", 1)
+    return raw.withColumn("source_file", F.coalesce("source_file", file_name)).select(*REVIEW_DUMP.fieldNames())
+
+
+def read_lines_below_header(spark: SparkSession, path: str, header: str) -> DataFrame:
+    """``line`` for each line of text files but the ``header``, empty ones included.  Lines
+    end at a line feed, a carriage return or both."""
+    lines = spark.read.text(path).withColumnRenamed("value", "line")
+    return lines.where(F.col("line") != header)

@@ -8,7 +8,7 @@ from pathlib import Path
 
 import marquee
 from marquee.__main__ import jobs
-from marquee.plans import activity, discovery, loading, reception, recommender, reviews, service, users
+from marquee.plans import activity, discovery, imports, loading, reception, recommender, reviews, service, users
 from marquee.streaming import jobs as streaming
 
 REPO = Path(marquee.__file__).resolve().parents[1]
@@ -16,7 +16,7 @@ REPO = Path(marquee.__file__).resolve().parents[1]
 
 def test_every_job_is_runnable_by_name():
     names = jobs()
-    for module in (loading, reception, users, activity, reviews, recommender, discovery, service, streaming):
+    for module in (loading, reception, users, activity, reviews, recommender, discovery, imports, service, streaming):
         assert {name: getattr(module, name) for name in module.JOBS}.items() <= names.items()
     assert {"movie_report", "recommend_movies", "stream_load_ratings", "load_ratings"} <= set(names)
 
