@@ -8,7 +8,7 @@ finds the mixture under which the texts set aside are likeliest.  The final esti
 count those texts as well.
 
 Counts grow with the corpus, so no task holds them all.  Texts are packed into slices of
-a few million words.  A slice asks for the counts of its own words and pairs, each once:
+half a million words.  A slice asks for the counts of its own words and pairs, each once:
 it sends them, with the counts it has itself, to blocks that each add up a share of all
 words and pairs, and every block answers each slice.  A word that stands everywhere is one
 entry of each slice.
@@ -25,18 +25,19 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm.tables import read_text_table, scratch_folder
+from marquee.llm.tables import read_text_table, scratch_folder, small_batches
 from marquee.llm.words import utf8
 from marquee.sources.storage import ensure_checkpoint_dir
 
-SLICE_WORDS = 1 << 21
-BLOCK_WORDS = 1 << 23
+SLICE_WORDS = 1 << 19
+BLOCK_WORDS = 1 << 20
 SCORED, COUNTED, SET_ASIDE = 0, 1, 2  # what a text is for
 _END = b""  # follows the last word of a text, and so stands before the next one
 _BUCKETS = 64
 _STEPS = 4  # per doubling, to which ratios of estimates are rounded while weights are learned
 _NEVER = -1000
 _ROUNDS = 100
+_REMEMBERED = 100_000  # words whose hashes a task keeps at hand
 
 
 def _pack(values: np.ndarray) -> bytes:
@@ -79,6 +80,8 @@ def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for at, (purpose, text) in enumerate(zip(batch["purpose"].to_pylist(), utf8(batch["text"]))):
             words = [*(text or b"").lower().split(), _END]
+            if len(known) > _REMEMBERED:
+                known.clear()
             ids, texts = open_slices.setdefault(purpose, ([], []))
             ids.append(batch["id"].slice(at, 1))
             texts.append(np.fromiter(map(known.__getitem__, words), np.uint64, len(words)))
@@ -86,8 +89,6 @@ def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if sizes[purpose] >= SLICE_WORDS:
                 yield packed(purpose, *open_slices.pop(purpose))
                 sizes[purpose] = 0
-        if len(known) > SLICE_WORDS:
-            known.clear()
     for purpose, (ids, texts) in open_slices.items():
         yield packed(purpose, ids, texts)
 
@@ -95,14 +96,20 @@ def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _grams(words: bytes, tokens: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """A slice's distinct words and pairs as sorted keys, how often each stands there, and
     the numbers of each word, of the pair that ends with it and of the word before."""
-    hashes = _unpack(words)[_unpack(tokens, np.uint32)]
+    distinct, tokens = _unpack(words), _unpack(tokens, np.uint32)
+    hashes = distinct[tokens]
     before = np.concatenate([hashes[-1:], hashes[:-1]])  # the last one is an end
     pairs = before * np.uint64(0x9E3779B97F4A7C15) + hashes * np.uint64(0xD6E8FEB86659FD93)
     pairs = (pairs ^ pairs >> np.uint64(32)) * np.uint64(0xBF58476D1CE4E5B9)
     pairs = (pairs ^ pairs >> np.uint64(29)) | np.uint64(1)  # words have even keys
-    keys, at, counts = np.unique(np.concatenate([hashes, pairs]), return_inverse=True, return_counts=True)
-    word, pair = at[: len(hashes)], at[len(hashes) :]
-    return keys, counts, word, pair, np.concatenate([word[-1:], word[:-1]])
+    pairs, pair, counts = np.unique(pairs, return_inverse=True, return_counts=True)
+    keys = np.concatenate([distinct, pairs])
+    order = np.argsort(keys)
+    place = np.empty_like(order)
+    place[order] = np.arange(len(order))
+    word = place[tokens]
+    counts = np.concatenate([np.bincount(tokens, minlength=len(distinct)), counts])
+    return keys[order], counts[order], word, place[len(distinct) + pair], np.concatenate([word[-1:], word[:-1]])
 
 
 def _requests(n_blocks: int):
@@ -228,7 +235,7 @@ def score_texts(docs: DataFrame, learn: Column, doc_id: str = "doc_id", text: st
     purpose = F.when(learn & aside, SET_ASIDE).when(learn, COUNTED).otherwise(SCORED)
     rows = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"), purpose.cast("int").alias("purpose"))
     id_type = docs.schema[doc_id].dataType.simpleString()
-    with scratch_folder(spark, "language-model") as folder:
+    with small_batches(spark), scratch_folder(spark, "language-model") as folder:
         columns = f"purpose int, ids array<{id_type}>, lengths array<long>, words binary, tokens binary"
         rows.mapInArrow(_slices, columns).withColumn("slice", F.monotonically_increasing_id()).write.parquet(f"{folder}/slices")
         slices = spark.read.parquet(f"{folder}/slices")

@@ -24,6 +24,21 @@ def free_name(df: DataFrame, base: str) -> str:
     return base
 
 
+_BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
+@contextmanager
+def small_batches(spark: SparkSession, rows: int = 250) -> Iterator[None]:
+    """Jobs that run within the block hand long texts to Python in batches of few rows.
+    Executors keep memory of the size of the largest batch outside their heap."""
+    before = spark.conf.get(_BATCH_ROWS)
+    spark.conf.set(_BATCH_ROWS, str(min(rows, int(before)) if int(before) > 0 else rows))
+    try:
+        yield
+    finally:
+        spark.conf.set(_BATCH_ROWS, before)
+
+
 @contextmanager
 def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
     """A new folder that all executors share, removed when the block ends.  Whatever is
