@@ -183,8 +183,27 @@ def _slices(texts: pa.Array) -> Iterator[list[str]]:
     yield part
 
 
+def _encoded(batches: Iterator[pa.Array], ranks: dict[bytes, int], merges: tuple) -> Iterator[pa.Array]:
+    find, ids = re.compile(_WORDS).findall, _WordIds(ranks, Merges(*merges))
+    # Words and ids make no cycles; looking for some would take a third of the time.
+    gc.disable()
+    for texts in batches:
+        for part in _slices(texts):
+            words = [find(text) for text in part]
+            ids.learn(set().union(*words))
+            yield pa.array([b"".join(map(ids.__getitem__, own)) for own in words], pa.binary())
+        yield None  # the batch ends
+    gc.enable()
+
+
+def _decoded(packed: pa.Array, pieces: dict[int, bytes]) -> pa.Array:
+    each = (np.frombuffer(p.as_buffer(), "<u4").tolist() if p.is_valid else None for p in packed)
+    return pa.array((None if ids is None else b"".join(map(pieces.__getitem__, ids)) for ids in each), pa.binary())
+
+
 def byte_pair_encoder(spark: SparkSession, ranks: dict[bytes, int]) -> Callable[[Column], Column]:
-    """A column function from texts to ids.
+    """A column function from texts to ``ids`` and the bytes that these decode to again,
+    ``decoded``, in one struct.
 
     Ids are packed as little-endian unsigned 32-bit integers in one binary value;
     ``numpy.frombuffer(ids, "<u4")`` reads them.  A null text encodes like an empty
@@ -192,19 +211,15 @@ def byte_pair_encoder(spark: SparkSession, ranks: dict[bytes, int]) -> Callable[
     """
     shared = spark.sparkContext.broadcast((ranks, join_arrays(ranks)))
 
-    @F.arrow_udf("binary")
+    @F.arrow_udf("struct<ids:binary,decoded:binary>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        find, ids = re.compile(_WORDS).findall, _WordIds(shared.value[0], Merges(*shared.value[1]))
-        # Words and ids make no cycles; looking for some would take a third of the time.
-        gc.disable()
-        for texts in batches:
-            packed = []
-            for part in _slices(texts):
-                words = [find(text) for text in part]
-                ids.learn(set().union(*words))
-                packed.append(pa.array([b"".join(map(ids.__getitem__, own)) for own in words], pa.binary()))
-            yield pa.concat_arrays(packed)
-        gc.enable()
+        pieces, parts = {rank: piece for piece, rank in shared.value[0].items()}, []
+        for ids in _encoded(batches, *shared.value):
+            if ids is None:
+                yield pa.concat_arrays(parts)
+                parts = []
+            else:
+                parts.append(pa.StructArray.from_arrays([ids, _decoded(ids, pieces)], ["ids", "decoded"]))
 
     return encode.asNondeterministic()  # so that no plan runs it twice
 
@@ -217,13 +232,7 @@ def byte_pair_decoder(spark: SparkSession, ranks: dict[bytes, int]) -> Callable[
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         pieces = {rank: piece for piece, rank in shared.value.items()}
         for packed in batches:
-            yield pa.array(
-                (
-                    None if p is None else b"".join(map(pieces.__getitem__, np.frombuffer(p, "<u4").tolist()))
-                    for p in (x.as_py() for x in packed)
-                ),
-                pa.binary(),
-            )
+            yield _decoded(packed, pieces)
 
     return decode.asNondeterministic()
 
@@ -232,11 +241,9 @@ def token_digests(spark: SparkSession, tables_dir: str, ranks: dict[bytes, int]
     """Encode every document and decode it again; digests of both show that the round
     trip keeps each text."""
     ranks = ranks or default_ranks()
-    encode, decode = byte_pair_encoder(spark, ranks), byte_pair_decoder(spark, ranks)
     docs = read_text_table(spark, tables_dir, "documents")
-    coded = docs.select("doc_id", encode("text").alias("ids"))
-    both = coded.select("doc_id", "ids", decode("ids").alias("decoded"))
-    return both.select(
+    coded = docs.select("doc_id", byte_pair_encoder(spark, ranks)("text").alias("coded"))
+    return coded.select("doc_id", "coded.*").select(
         "doc_id",
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),

@@ -118,10 +118,10 @@ def test_ids_equal_those_of_a_published_encoder_and_decode_to_the_text(spark, do
     pattern = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
     known = tiktoken.Encoding("own", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
     encode, decode = byte_pairs.byte_pair_encoder(spark, ranks), byte_pairs.byte_pair_decoder(spark, ranks)
-    coded = docs.select("text", encode("text").alias("ids")).select("text", "ids", decode("ids").alias("back"))
-    for text, ids, back in coded.collect():
+    coded = docs.select("text", encode("text").alias("coded")).select("text", "coded.*", decode("coded.ids").alias("back"))
+    for text, ids, decoded, back in coded.collect():
         assert list(struct.unpack(f"<{len(ids) // 4}I", ids)) == known.encode_ordinary(text or "")
-        assert bytes(back) == (text or "").encode()
+        assert bytes(back) == bytes(decoded) == (text or "").encode()
 
 
 def luhn(number):
