@@ -142,11 +142,12 @@ def benchmark_hits(
     ``items`` lists the ids of the items found (sorted as strings), ``spans`` the first
     and last word of each passage to remove, and ``cleaned`` is the text without them,
     null if nothing was found.  An item shorter than a window is one window; null texts
-    and texts without words have none.  A column named ``into`` is replaced.  The items
+    and texts without words have none.  Items without an id count as one, with an empty
+    id.  A column named ``into`` is replaced.  The items
     are sent out ``block_words`` at a time, each time over all texts.
     """
     spark = docs.sparkSession
-    items = benchmark.select(F.col("item_id").cast("string"), F.col("text"))
+    items = benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")), F.col("text"))
     hits = F.lit(None).cast(_HITS)
     out = docs
     for block in _blocks(items, block_words):

@@ -245,6 +245,14 @@ def test_benchmark_windows_are_found_word_for_word(spark):
                 assert words(hits.cleaned) == [w for i, w in enumerate(own) if i not in hit]
 
 
+def test_benchmark_items_without_an_id_are_one_item(spark):
+    items = [(None, "one two three"), (None, "four five six"), (7, "one two three four")]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    docs = spark.createDataFrame([(1, "one two three four five six"), (2, "four five six")], "doc_id long, text string")
+    found = {r.doc_id: r.hits["items"] for r in decontamination.benchmark_hits(docs, benchmark).collect()}
+    assert found == {1: ["", "7"], 2: [""]}
+
+
 def test_jobs_run_on_tables_with_nulls_and_repeats(spark, odd_dir):
     for job in (licenses.license_report, decontamination.contamination_report, byte_pairs.token_digests,
                 pseudonyms.pseudonymise_documents):
