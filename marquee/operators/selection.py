@@ -6,6 +6,9 @@ and movies that it knows.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+from itertools import product
+
 from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -13,6 +16,7 @@ from pyspark.sql import functions as F
 from ..functions.ratings import POSITIVE_THRESHOLD
 from .recommend import fit_recommender, predict_ratings, rank_seed_movies, top_unseen_by_score
 
+TRAININGS_AT_ONCE = 4  # one training's short steps leave most of a cluster idle
 SETTING_COLUMNS = "rank int, regularization double, n_validation bigint, validation_rmse double, chosen boolean, test_rmse double, n_test bigint, mean_rmse double"
 
 
@@ -41,13 +45,17 @@ def tune_recommender(
     final model; errors over no rows are null, and without any there is no model.  Equal
     errors go to the lower rank, then the lower regularisation.
     """
-    measured = []
-    for rank in ranks:
-        for regularization in regularizations:
-            found = Row(n=0, rmse=None)
-            if not train.isEmpty():
-                found = rmse_on(fit_recommender(train, rank=rank, regParam=regularization), validation)
-            measured.append((rank, regularization, found.n, found.rmse))
+    empty = train.isEmpty()
+
+    def measure(setting: tuple[int, float]) -> tuple:
+        rank, regularization = setting
+        found = Row(n=0, rmse=None)
+        if not empty:
+            found = rmse_on(fit_recommender(train, rank=rank, regParam=regularization), validation)
+        return rank, regularization, found.n, found.rmse
+
+    with ThreadPoolExecutor(TRAININGS_AT_ONCE) as pool:
+        measured = list(pool.map(measure, product(ranks, regularizations)))
     best = min((m for m in measured if m[3] is not None), key=lambda m: (m[3], m[:2]), default=None)
     history = train.unionByName(validation)
     model = fit_recommender(history, rank=best[0], regParam=best[1]) if best else None
