@@ -1,12 +1,13 @@
 """Language identification by unigram pieces, summed over all segmentations.
 
 A language gives each piece of a published vocabulary a probability.  A word's
-probability is the sum over every way to cut it into pieces, found by a forward pass
-over its bytes, and a text's is the product over its words.  The pieces' probabilities
-are their expected shares in the language's training texts, taken over all
-segmentations as well, with pieces of equal weight to begin with.
+probability, with the blank before it, is the sum over every way to cut it into pieces,
+found by a forward pass over its bytes, and a text's is the product over its words.  The
+pieces' probabilities are their expected shares in the language's training texts, taken
+over all segmentations as well, with pieces of equal weight to begin with.
 
-Words are taken once per task and all together, so a pass over them is array work.
+Many words take each step of a pass together, so a pass over them is array work.  All
+sums are logarithms, so words of any length and rare pieces stay in range.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from __future__ import annotations
 import os
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -27,118 +28,147 @@ from marquee.llm.tables import free_name, read_text_table
 from marquee.llm.words import utf8, words_of
 
 PIECE_FILE = "byte_bpe_multi_50k.tiktoken"
-LONGEST_PIECE = 7  # bytes; longer pieces of the vocabulary are not used
 UNKNOWN = "und"
 
-_LONGEST_WORD = 32  # bytes; longer words count as several
-_PIECE_WEIGHT = 1e-3  # before anything is learned: fewer pieces are likelier
-_SCALE = 1e3  # per byte, keeps sums of long words in range
+_PIECE_WEIGHT = np.log(1e-3)  # before anything is learned: fewer pieces are likelier
 _SMOOTHING = 0.1
-_SLICE_BYTES = 1_000_000
-_REMEMBERED = 150_000
+_SLICE_BYTES = 1_000_000  # of texts taken apart at a time
+_STRETCH = 1 << 16  # bytes of words segmented at a time
+_REMEMBERED = 12_000_000  # bytes of words whose counts or scores a task holds
+_WORD_COST = 80  # bytes that holding a word takes beside its own
 _ASCII_LETTER = re.compile(rb"[A-Za-z]")
 
 
-def piece_keys(pieces: Iterator[bytes]) -> np.ndarray:
-    """The short pieces as sorted numbers: seven bytes and a length."""
-    short = {int.from_bytes(p, "little") | len(p) << 56 for p in pieces if len(p) <= LONGEST_PIECE}
-    return np.array(sorted(short), np.uint64)
+class Pieces:
+    """A vocabulary as a tree of prefixes.
+
+    Nodes are numbered by the length of their prefix and then by its bytes, so the edges,
+    written as a parent's number and a byte, ascend with the numbers of their children.
+    """
+
+    def __init__(self, pieces: Iterable[bytes]):
+        names = list(pieces)
+        prefixes = sorted({p[:n] for p in names for n in range(1, len(p) + 1)}, key=lambda p: (len(p), p))
+        node = {b"": 0} | {prefix: i for i, prefix in enumerate(prefixes, 1)}
+        self.edges = np.array([node[p[:-1]] << 8 | p[-1] for p in prefixes], np.int64)
+        self.piece = np.full(len(node), -1)
+        self.piece[[node[p] for p in names]] = range(len(names))
+        self.longest = max(map(len, names))
+        self.size = len(names)
+
+    def matches(self, text: np.ndarray, room: np.ndarray) -> Iterator[tuple[np.ndarray, int, np.ndarray]]:
+        """Starts, length and numbers of the pieces in ``text``, shortest first; a piece at a
+        byte is no longer than the ``room`` there."""
+        at, node = np.arange(len(text)), np.zeros(len(text), np.int64)
+        for n in range(self.longest):
+            fits = room[at] > n
+            at, node = at[fits], node[fits]
+            edge = node << 8 | text[at + n]
+            child = np.minimum(np.searchsorted(self.edges, edge), len(self.edges) - 1)
+            known = self.edges[child] == edge
+            at, node = at[known], child[known] + 1
+            piece = self.piece[node]
+            yield at[piece >= 0], n + 1, piece[piece >= 0]
 
 
 class Segmentations:
-    """All ways to cut words of one length into pieces."""
-
-    def __init__(self, words: list[bytes], keys: np.ndarray):
-        self.size, self.length = len(words), len(words[0])
-        letters = np.frombuffer(b"".join(words), np.uint8).reshape(self.size, -1).astype(np.uint64)
-        self.pieces: dict[tuple[int, int], np.ndarray] = {}  # (start, end) -> piece, -1 for none
-        packed = np.zeros_like(letters)
-        for n in range(1, min(LONGEST_PIECE, self.length) + 1):
-            packed = packed[:, : self.length - n + 1] | letters[:, n - 1 :] << np.uint64(8 * (n - 1))
-            wanted = packed | np.uint64(n << 56)
-            at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-            at = np.where(keys[at] == wanted, at, -1)
-            for start in range(self.length - n + 1):
-                self.pieces[start, start + n] = at[:, start]
-
-    def forward(self, weights: np.ndarray) -> list[np.ndarray]:
-        """Summed weight of all segmentations of each beginning, one row per word.
-        ``weights`` has a row per piece and a last row of zeros for none."""
-        sums = [np.ones((self.size, weights.shape[1]))]
-        for end in range(1, self.length + 1):
-            starts = range(max(0, end - LONGEST_PIECE), end)
-            sums.append(sum(sums[s] * weights[self.pieces[s, end]] * _SCALE ** (end - s) for s in starts))
+    """All ways to cut words into pieces.  A word of n bytes has n + 1 places to cut."""
+
+    def __init__(self, words: list[bytes], pieces: Pieces):
+        lengths = np.fromiter(map(len, words), np.int64, len(words))
+        self.last = np.cumsum(lengths + 1) - 1  # the place after each word
+        self.owner = np.repeat(np.arange(len(words)), lengths + 1)
+        self.done = np.arange(len(self.owner)) - (self.last - lengths)[self.owner]  # bytes before a place
+        self.left = lengths[self.owner] - self.done
+        places = np.flatnonzero(self.left)
+        found = list(pieces.matches(np.frombuffer(b"".join(words), np.uint8), self.left[places]))
+        self.start = places[np.concatenate([at for at, _, _ in found])]
+        self.end = self.start + np.repeat([n for _, n, _ in found], [len(at) for at, _, _ in found])
+        self.piece = np.concatenate([piece for _, _, piece in found])
+
+    def _sums(self, weights: np.ndarray, source: np.ndarray, target: np.ndarray, steps: np.ndarray, known: np.ndarray) -> np.ndarray:
+        """Summed weight of all ways to each place, a column per column of ``weights``, from
+        places that are fewer ``steps`` away; those of the first places may be ``known``."""
+        sums = np.zeros((len(self.owner), weights.shape[1]))
+        sums[: len(known)] = known
+        order = np.argsort(steps[target] * len(sums) + target)
+        order = order[target[order] >= len(known)]
+        source, target, piece = source[order], target[order], self.piece[order]
+        groups = np.flatnonzero(np.diff(target, prepend=-1))
+        bounds = np.append(groups, len(target))
+        turns = np.flatnonzero(np.diff(steps[target[groups]], prepend=-1))
+        for first, last in zip(turns, np.append(turns[1:], len(groups))):
+            a, b = bounds[first], bounds[last]
+            ways = sums[source[a:b]] + weights[piece[a:b]]
+            sums[target[groups[first:last]]] = np.logaddexp.reduceat(ways, groups[first:last] - a, axis=0)
         return sums
 
+    def forward(self, weights: np.ndarray, known: np.ndarray | None = None) -> np.ndarray:
+        """Log of the summed weight of all segmentations of what stands before each place."""
+        nothing = np.zeros((0, weights.shape[1]))
+        return self._sums(weights, self.start, self.end, self.done, nothing if known is None else known)
+
     def expected(self, counts: np.ndarray, n_pieces: int) -> np.ndarray:
         """Expected uses of each piece, words weighted by ``counts`` (a column each)."""
-        weights = np.full((n_pieces + 1, 1), _PIECE_WEIGHT)
-        weights[-1] = 0
-        before = self.forward(weights)
-        after = [np.zeros((self.size, 1)) for _ in range(self.length)] + [np.ones((self.size, 1))]
-        uses = np.zeros((n_pieces + 1, counts.shape[1]))
-        for start in reversed(range(self.length)):
-            for end in range(start + 1, min(start + LONGEST_PIECE, self.length) + 1):
-                piece = self.pieces[start, end]
-                through = weights[piece] * _SCALE ** (end - start) * after[end]
-                after[start] += through
-                share = (before[start] * through / before[-1])[:, 0]
-                some = piece >= 0
-                for column in range(counts.shape[1]):
-                    uses[:, column] += np.bincount(piece[some], (share * counts[:, column])[some], n_pieces + 1)
-        return uses[:-1]
+        weights = np.full((n_pieces, 1), _PIECE_WEIGHT)
+        before = self.forward(weights)[:, 0]
+        after = self._sums(weights, self.end, self.start, self.left, np.zeros((0, 1)))[:, 0]
+        word = self.owner[self.start]
+        share = np.exp(before[self.start] + _PIECE_WEIGHT + after[self.end] - before[self.last][word])
+        return np.stack([np.bincount(self.piece, share * own[word], n_pieces) for own in counts.T], axis=1)
 
 
 def spelled_words(text: bytes | None) -> list[bytes]:
-    """The words of a text that are not plain numbers."""
-    return [w for w in words_of(text) if not w.isdigit()]
+    """The words of a text that are not plain numbers, each after a blank."""
+    return [b" " + w for w in words_of(text) if not w.isdigit()]
 
 
-def _by_length(words: list[bytes]) -> dict[int, list[int]]:
-    groups: dict[int, list[int]] = {}
-    for i, word in enumerate(words):
-        groups.setdefault(len(word), []).append(i)
-    return groups
+def _slices(rows: Iterable[tuple], size: int) -> Iterator[list[tuple]]:
+    """Rows in parts of about ``size`` bytes, by the length of their first column's texts."""
+    part, held = [], 0
+    for row in rows:
+        part.append(row)
+        held += len(row[0] or b"")
+        if held >= size:
+            yield part
+            part, held = [], 0
+    yield part
 
 
-def _cut(word: bytes) -> list[bytes]:
-    return [word[i : i + _LONGEST_WORD] for i in range(0, len(word), _LONGEST_WORD)]
+def _held(words: Iterable[bytes]) -> int:
+    return sum(len(w) + _WORD_COST for w in words)
 
 
-def _slices(*columns: list) -> Iterator[list[tuple]]:
-    """Rows in parts of bounded size, by the length of the first column's texts."""
-    part, size = [], 0
-    for row in zip(*columns):
-        part.append(row)
-        size += len(row[0] or b"")
-        if size >= _SLICE_BYTES:
-            yield part
-            part, size = [], 0
-    yield part
+def expected_uses(counters: list[Counter], pieces: Pieces) -> np.ndarray:
+    """Expected uses of each piece (row) in counted words, a column per counter.  Words of
+    more than 65,536 bytes are taken in stretches here, but not where texts are scored."""
+    uses = np.zeros((pieces.size, len(counters)))
+    stretches = ((w[at : at + _STRETCH], w) for w in set().union(*counters) for at in range(0, len(w), _STRETCH))
+    for part in _slices(stretches, _STRETCH):
+        if part:
+            counts = np.array([[c[w] for c in counters] for _, w in part], float)
+            uses += Segmentations([s for s, _ in part], pieces).expected(counts, pieces.size)
+    return uses
 
 
-def learn_pieces(texts: DataFrame, keys: np.ndarray) -> tuple[list[str], np.ndarray]:
-    """Languages in the rows ``(text, lang)``, and the probability of each piece (row)
+def learn_pieces(texts: DataFrame, pieces: Pieces) -> tuple[list[str], np.ndarray]:
+    """Languages in the rows ``(text, lang)``, and the log probability of each piece (row)
     in each of them (column).  All rows count; only sums leave the tasks."""
-    spark = texts.sparkSession
     languages = sorted(r[0] for r in texts.select("lang").distinct().collect())
-    shared = spark.sparkContext.broadcast(keys)
+    shared = texts.sparkSession.sparkContext.broadcast(pieces)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, column = shared.value, {lang: i for i, lang in enumerate(languages)}
-        uses = np.zeros((len(keys), len(languages)))
+        pieces, column = shared.value, {lang: i for i, lang in enumerate(languages)}
+        uses = np.zeros((pieces.size, len(languages)))
+        counters = [Counter() for _ in languages]
         for batch in batches:
-            for part in _slices(utf8(batch["text"]), batch["lang"].to_pylist()):
-                counters = [Counter() for _ in languages]
+            for part in _slices(zip(utf8(batch["text"]), batch["lang"].to_pylist()), _SLICE_BYTES):
                 for text, lang in part:
                     counters[column[lang]].update(spelled_words(text))
-                whole = list(set().union(*counters))
-                cut = [(i, piece) for i, word in enumerate(whole) for piece in _cut(word)]
-                counts = np.array([[c[w] for c in counters] for w in whole], float).reshape(-1, len(languages))
-                words, owner = [p for _, p in cut], np.array([i for i, _ in cut], np.int64)
-                for rows in _by_length(words).values():
-                    segments = Segmentations([words[i] for i in rows], keys)
-                    uses += segments.expected(counts[owner[rows]], len(keys))
+                if sum(map(_held, counters)) > _REMEMBERED:
+                    uses += expected_uses(counters, pieces)
+                    counters = [Counter() for _ in languages]
+        uses += expected_uses(counters, pieces)
         used = np.flatnonzero(uses.any(axis=1))
         yield pa.RecordBatch.from_arrays(
             [pa.array(used), *(pa.array(uses[used, i]) for i in range(len(languages)))],
@@ -147,36 +177,51 @@ def learn_pieces(texts: DataFrame, keys: np.ndarray) -> tuple[list[str], np.ndar
 
     columns = [f"u{i}" for i in range(len(languages))]
     counted = texts.mapInArrow(count, ", ".join(["piece long", *(f"{c} double" for c in columns)]))
-    uses = np.full((len(keys), len(languages)), _SMOOTHING)
+    uses = np.full((pieces.size, len(languages)), _SMOOTHING)
     for row in counted.groupBy("piece").agg(*[F.sum(c) for c in columns]).toLocalIterator() if languages else ():
         uses[row[0]] += row[1:]
-    return languages, uses / uses.sum(axis=0)
+    return languages, np.log(uses / uses.sum(axis=0))
+
+
+def word_scores(words: list[bytes], pieces: Pieces, weights: np.ndarray) -> np.ndarray:
+    """Log probability of each word (row), a column per column of ``weights``.
+
+    A long word is passed over in stretches.  Each begins with the places from which a piece
+    may still reach beyond the last one, whose sums are known."""
+    scores = np.zeros((len(words), weights.shape[1]))
+    for part in _slices(((w, i) for i, w in enumerate(words) if len(w) <= _STRETCH), _STRETCH):
+        if part:
+            own = Segmentations([w for w, _ in part], pieces)
+            scores[[i for _, i in part]] = own.forward(weights)[own.last]
+    for i, word in enumerate(words):
+        if len(word) > _STRETCH:
+            at, sums = 0, Segmentations([word[:_STRETCH]], pieces).forward(weights)
+            while at + _STRETCH < len(word):
+                at += _STRETCH + 1 - pieces.longest
+                sums = Segmentations([word[at : at + _STRETCH]], pieces).forward(weights, sums[-pieces.longest :])
+            scores[i] = sums[-1]
+    return scores
 
 
 class _WordScores:
     """Log probabilities of the words seen so far, a column per language."""
 
-    def __init__(self, keys: np.ndarray, probabilities: np.ndarray):
-        self.keys = keys
-        self.weights = np.vstack([probabilities, np.zeros(probabilities.shape[1])])
+    def __init__(self, pieces: Pieces, weights: np.ndarray):
+        self.pieces, self.weights = pieces, weights
         self.forget()
 
     def forget(self) -> None:
         self.rows: dict[bytes, int] = {}
         self.scores = np.zeros((0, self.weights.shape[1]))
+        self.held = 0
 
     def learn(self, words: set[bytes]) -> None:
-        if len(self.rows) > _REMEMBERED:
+        if self.held > _REMEMBERED:
             self.forget()
         new = list(words.difference(self.rows))
-        cut = [(i, piece) for i, word in enumerate(new) for piece in _cut(word)]
-        pieces, owner = [p for _, p in cut], np.array([i for i, _ in cut], np.int64)
-        scores = np.zeros((len(new), self.weights.shape[1]))
-        for length, rows in _by_length(pieces).items():
-            sums = Segmentations([pieces[i] for i in rows], self.keys).forward(self.weights)[-1]
-            np.add.at(scores, owner[rows], np.log(sums) - length * np.log(_SCALE))
         self.rows |= zip(new, range(len(self.scores), len(self.scores) + len(new)))
-        self.scores = np.concatenate([self.scores, scores])
+        self.scores = np.concatenate([self.scores, word_scores(new, self.pieces, self.weights)])
+        self.held += _held(new)
 
     def of(self, words: list[bytes]) -> np.ndarray:
         return self.scores[np.fromiter(map(self.rows.__getitem__, words), np.int64, len(words))].sum(axis=0)
@@ -189,11 +234,11 @@ def has_letter(text: bytes | None) -> bool:
 def _predictor(shared: Broadcast):
     @F.arrow_udf("struct<lang:string,score:double>")
     def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        languages, keys, probabilities = shared.value
-        scores = _WordScores(keys, probabilities)
+        languages, pieces, weights = shared.value
+        scores = _WordScores(pieces, weights)
         for texts in batches:
             names, sure = [], []
-            for part in _slices(utf8(texts)):
+            for part in _slices(((t,) for t in utf8(texts)), _SLICE_BYTES):
                 words = [spelled_words(t) if has_letter(t) else [] for (t,) in part]
                 if languages:
                     scores.learn(set().union(*words))
@@ -212,7 +257,7 @@ def _predictor(shared: Broadcast):
 
 
 def identify_languages(
-    docs: DataFrame, training: DataFrame, pieces: dict[bytes, int], text: str = "text", into: str = "language"
+    docs: DataFrame, training: DataFrame, pieces: Iterable[bytes], text: str = "text", into: str = "language"
 ) -> DataFrame:
     """Add ``into`` (``lang``, ``score``) to every row, by the languages of ``training``.
 
@@ -223,13 +268,13 @@ def identify_languages(
     vocabulary ``pieces`` must hold every single byte.  A column named ``into`` is
     replaced.
     """
-    keys = piece_keys(pieces)
-    languages, probabilities = learn_pieces(training.select("text", "lang").where("lang is not null"), keys)
-    shared = docs.sparkSession.sparkContext.broadcast((languages, keys, probabilities))
+    vocabulary = Pieces(pieces)
+    languages, weights = learn_pieces(training.select("text", "lang").where("lang is not null"), vocabulary)
+    shared = docs.sparkSession.sparkContext.broadcast((languages, vocabulary, weights))
     return docs.withColumn(into, _predictor(shared)(F.col(text)))
 
 
-def document_languages(spark: SparkSession, tables_dir: str, pieces: dict[bytes, int] | None = None) -> DataFrame:
+def document_languages(spark: SparkSession, tables_dir: str, pieces: Iterable[bytes] | None = None) -> DataFrame:
     """The language of every document.  One document in four, chosen by the checksum of
     its id, is held out of training."""
     pieces = pieces or read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], PIECE_FILE))
