@@ -1,18 +1,21 @@
 """Removal of long byte strings that stand in more than one place.
 
-A sparse suffix array lists suffixes of texts in the order of what they begin with.  It
-holds only anchors: of the 200-byte strings inside any 400 bytes, the one with the
-smallest hash.  The choice depends on those 400 bytes alone, so two equal strings have
-equal anchors, and one suffix in a hundred is enough to find every match.
-
-The index is a family of levels.  Each batch of texts adds one, and two levels that hold
-equally many batches merge into one of twice the size, so a text is rewritten only a
-logarithmic number of times.  Merging brings equal anchors together, which is where
-matches show: where all that surrounds an anchor agrees too, the whole stretch is
-repeated.  Where it differs, the stretch is compared in blocks of 16 neighbouring
-strings.  All strings of a block share a core; where the core stands once, none of them
-is repeated, and only blocks that share a core but not their edges are compared string by
-string.
+A sparse suffix array lists suffixes of texts in the order of what they begin with, told
+by hashes.  It holds only anchors: of the 200-byte strings inside any 400 bytes, the one
+with the smallest hash.  The choice depends on those 400 bytes alone, so two equal strings
+have equal anchors, and one suffix in a hundred is enough to find every match.
+
+The index is a family of levels, each a sorted array.  A batch of texts adds one, and two
+levels that hold equally many batches merge into one of twice the size, so a suffix is
+rewritten only a logarithmic number of times.  A merge scans the sorted suffixes and
+compares neighbours, which is where matches show: where a neighbour agrees in all that
+surrounds the anchor, the whole stretch is repeated.  Where only the anchor agrees, the
+stretch is compared in blocks of 16 neighbouring strings.  All strings of a block share a
+core; where the core stands once, none of them is repeated, and only blocks that share a
+core but not their edges are compared string by string.
+
+The order goes on to the text and place of a suffix, so Spark may cut the sorted array
+anywhere, and an anchor that stands in a third of all texts is shared out over many tasks.
 """
 
 from __future__ import annotations
@@ -23,10 +26,10 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm.tables import read_text_table
+from marquee.llm.tables import read_text_table, scratch_folder
 from marquee.llm.words import utf8
 from marquee.sources.storage import store_root
 
@@ -146,79 +149,102 @@ def _cut(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         yield pa.array(rows, kind)
 
 
-def _saved(df: DataFrame) -> DataFrame:
-    """``df`` written to a new folder that all executors share."""
-    folder = f"{store_root(df.sparkSession)}/marquee/repeats-{uuid.uuid4().hex}"
-    df.write.parquet(folder)
-    return df.sparkSession.read.parquet(folder)
-
-
-def _merged(levels: list[DataFrame]) -> DataFrame:
-    """Levels brought together: per anchor, the lowest and highest place and content."""
-    together = reduce(DataFrame.unionByName, levels)
-    bounds = [(F.min(c) if c.endswith("low") else F.max(c)).alias(c) for c in together.columns if c != "anchor"]
-    return together.groupBy("anchor").agg(*bounds)
-
-
-def _place(start: str) -> Column:
-    return F.xxhash64("h1", "h2", start)
-
-
-class SuffixIndex:
-    """The family of levels; ``add`` takes in a batch of anchored stretches."""
-
-    def __init__(self) -> None:
+def _saved(df: DataFrame, folder: str) -> DataFrame:
+    """``df`` written to a new part of ``folder``, which all executors share."""
+    part = f"{folder}/{uuid.uuid4().hex}"
+    df.write.parquet(part)
+    return df.sparkSession.read.parquet(part)
+
+
+def _with_flags(rows: pa.RecordBatch) -> pa.RecordBatch:
+    """Sorted suffixes, marked by what their neighbours show.  The first and the last have
+    an unknown neighbour, so they count as ``mixed`` and are compared in blocks."""
+    anchor, content = (rows[c].to_numpy() for c in ("anchor", "content"))
+    near = anchor[1:] == anchor[:-1]
+    same = near & (content[1:] == content[:-1])
+    no, yes, mixed = [False], [True], near & ~same
+    found = {
+        "whole": np.concatenate([no, same]) | np.concatenate([same, no]),
+        "mixed": np.concatenate([yes, mixed]) | np.concatenate([mixed, yes]),
+    }
+    columns = [pa.array(rows[c].to_numpy(zero_copy_only=False) | found[c]) if c in found else rows[c] for c in rows.schema.names]
+    return pa.RecordBatch.from_arrays(columns, rows.schema.names)
+
+
+def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Marks sorted suffixes.  A batch's last row waits for the next batch, and the row
+    before it stays in sight."""
+    rest: list[pa.RecordBatch] = []
+    for batch in batches:
+        if batch.num_rows:
+            skip = sum(r.num_rows for r in rest) - 1 if rest else 0
+            rows = pa.Table.from_batches([*rest, batch]).combine_chunks().to_batches()[0]
+            yield _with_flags(rows)[skip:-1]
+            rest = [rows[-2:]]
+    for rows in rest:
+        yield _with_flags(rows)[-1:]
+
+
+class SuffixLevels:
+    """The family of levels, kept in ``folder``; ``add`` takes in a batch of suffixes.
+
+    ``whole`` marks suffixes whose stretch stands elsewhere too, ``mixed`` those next to
+    another stretch with the same anchor.  Marks last through merges."""
+
+    def __init__(self, folder: str) -> None:
+        self.folder = folder
         self.levels: list[tuple[int, DataFrame]] = []
 
-    def add(self, stretches: DataFrame) -> None:
-        place, content = _place("first"), F.col("content")
-        ends = [place.alias("place_low"), place.alias("place_high"), content.alias("content_low"), content.alias("content_high")]
-        level, size = _merged([stretches.select("anchor", *ends)]), 1
+    def _merged(self, parts: list[DataFrame]) -> DataFrame:
+        together = reduce(DataFrame.unionByName, parts)
+        ordered = together.orderBy("anchor", "content", "h1", "h2", "first")
+        return _saved(ordered.mapInArrow(_scan, together.schema), self.folder)
+
+    def add(self, suffixes: DataFrame) -> None:
+        parts, size = [suffixes.withColumns({"whole": F.lit(False), "mixed": F.lit(False)})], 1
         while self.levels and self.levels[-1][0] == size:
-            level, size = _merged([self.levels.pop()[1], level]), 2 * size
-        self.levels.append((size, _saved(level)))
+            parts.append(self.levels.pop()[1])
+            size *= 2
+        self.levels.append((size, self._merged(parts)))
 
-    def repeated(self) -> DataFrame:
-        """Anchors in more than one place; ``alike`` if all around them agrees too."""
-        found = _merged([level for _, level in self.levels]).where("place_low <> place_high")
-        return found.select("anchor", (F.col("content_low") == F.col("content_high")).alias("alike"))
+    def matches(self) -> DataFrame:
+        """All suffixes that have a mark once every level is merged."""
+        if len(self.levels) > 1:
+            self.levels = [(sum(n for n, _ in self.levels), self._merged([level for _, level in self.levels]))]
+        return self.levels[0][1].where("whole or mixed").drop("anchor", "content")
 
 
 def repeated_ranges(texts: DataFrame, batches: int = BATCHES) -> DataFrame:
-    """``(h1, h2, ranges)``: for each text with repeats, named by two hashes, the starts of
-    all its 400-byte strings that also start elsewhere, as ranges."""
-    units = texts.select("h1", "h2", "id", F.explode(F.arrow_udf(_stretches, _UNITS)("text")).alias("u")).select("h1", "h2", "id", "u.*")
-    units = _saved(units)
-    index = SuffixIndex()
-    for number in range(batches):
-        index.add(units.where(F.pmod("h2", F.lit(batches)) == number))
-    places = units.join(index.repeated(), "anchor").groupBy("h1", "h2", "first", "last", "anchor", "content", "alike")
-    found = _saved(places.agg(F.min("id").alias("id")))
-    # Stretches that agree with another as a whole are repeated.  Of each kind, one is
-    # compared with the other kinds around the same anchor.
-    kinds = found.where("not alike").groupBy("anchor", "content").agg(
-        F.count("*").alias("size"), F.min(F.struct("h1", "h2", "first", "last", "id")).alias("one")
-    )
-    whole = found.where("alike").unionByName(
-        found.where("not alike").join(kinds.where("size > 1").select("anchor", "content"), ["anchor", "content"])
-    )
-    compared = kinds.select("one.*").groupBy("h1", "h2").agg(
-        F.min("id").alias("id"), F.collect_list(F.struct("first", "last")).alias("ranges")
-    )
-    blocks = texts.join(compared, ["h1", "h2", "id"]).select(
-        "h1", "h2", F.explode(F.arrow_udf(_blocks, _BLOCKS)("text", "ranges")).alias("b")
-    )
-    parts = [whole.select("h1", "h2", "first", "last"), *repeated_in_blocks(_saved(blocks.select("h1", "h2", "b.*")))]
-    ranges = reduce(DataFrame.unionByName, parts).groupBy("h1", "h2")
-    return ranges.agg(F.collect_list(F.struct("first", "last")).alias("ranges"))
-
-
-def repeated_in_blocks(blocks: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(h1, h2, ranges)``: for each row with repeats, named by two hashes, the starts of
+    all its 400-byte strings that also start elsewhere, as ranges.
+
+    The ranges are written to a folder of their own, which stays; all other tables written
+    on the way are removed as soon as nothing needs them."""
+    spark = texts.sparkSession
+    with scratch_folder(spark, "repeats") as folder:
+        with scratch_folder(spark, "suffixes") as sorted_suffixes:
+            units = texts.select("h1", "h2", F.explode(F.arrow_udf(_stretches, _UNITS)("text")).alias("u"))
+            units = _saved(units.select("h1", "h2", "u.*"), sorted_suffixes)
+            index = SuffixLevels(sorted_suffixes)
+            for number in range(batches):
+                index.add(units.where(F.pmod("h2", F.lit(batches)) == number))
+            found = _saved(index.matches(), folder)
+        compared = found.where("mixed").groupBy("h1", "h2").agg(F.collect_set(F.struct("first", "last")).alias("ranges"))
+        blocks = texts.join(compared, ["h1", "h2"]).select(
+            "h1", "h2", F.explode(F.arrow_udf(_blocks, _BLOCKS)("text", "ranges")).alias("b")
+        )
+        blocks = _saved(blocks.select("h1", "h2", "b.*"), folder)
+        parts = [found.where("whole").select("h1", "h2", "first", "last"), *repeated_in_blocks(blocks, folder)]
+        ranges = reduce(DataFrame.unionByName, parts).groupBy("h1", "h2")
+        return _saved(ranges.agg(F.collect_set(F.struct("first", "last")).alias("ranges")), f"{store_root(spark)}/marquee/repeated-ranges")
+
+
+def repeated_in_blocks(blocks: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
     """Starts of repeated strings, as ranges: of blocks that stand elsewhere as a whole, and
     of single strings in blocks that share only their core with another."""
     same = ["core", "before", "after"]
     place = F.struct("h1", "h2", "begin")
-    kinds = _saved(blocks.groupBy(*same).agg(F.min(place).alias("one"), F.max(place).alias("other")))
+    kinds = _saved(blocks.groupBy(*same).agg(F.min(place).alias("one"), F.max(place).alias("other")), folder)
     # The strings of a block that the text has room for, beginning with the first.
     first = F.col("begin") + (_BLOCK - 1) - F.octet_length("before")
     last = F.col("begin") + F.octet_length("after")
@@ -228,7 +254,7 @@ def repeated_in_blocks(blocks: DataFrame) -> tuple[DataFrame, DataFrame]:
     strings = kinds.join(shared, "core").select("one.*", *same, step)
     rest = F.lit(_BLOCK - 1) - F.col("step")
     ends = [F.substring("before", -rest, rest), F.substring("after", F.lit(1), F.col("step"))]
-    strings = _saved(strings.select("h1", "h2", (F.col("begin") + F.col("step")).alias("first"), F.xxhash64("core", "step", *ends).alias("hash")))
+    strings = _saved(strings.select("h1", "h2", (F.col("begin") + F.col("step")).alias("first"), F.xxhash64("core", "step", *ends).alias("hash")), folder)
     twice = strings.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash")
     single = strings.join(twice, "hash").select("h1", "h2", "first", F.col("first").alias("last"))
     return whole.select("h1", "h2", first.alias("first"), last.alias("last")), single
@@ -243,19 +269,18 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     """
     content = F.coalesce(F.col(text), F.lit(""))
     named = docs.select(
-        F.col(doc_id).alias("doc_id"), F.coalesce(F.xxhash64(doc_id), F.lit(0)).alias("id"), content.alias("text"),
-        F.xxhash64(content).alias("h1"), F.xxhash64(F.lit(7), content).alias("h2"), F.octet_length(content).cast("long").alias("n_bytes"),
+        F.col(doc_id).alias("doc_id"), content.alias("text"), F.octet_length(content).cast("long").alias("n_bytes"),
+        F.xxhash64(content).alias("h1"), F.xxhash64(F.lit(7), doc_id).alias("h2"),
     )
-    long = named.where(F.col("n_bytes") >= MATCH_BYTES)
-    copied = long.groupBy("h1", "h2").agg(F.count("*").alias("copies"), F.max("n_bytes").alias("size")).where("copies > 1")
-    everything = copied.select("h1", "h2", F.array(F.struct(F.lit(0).cast("long").alias("first"), (F.col("size") - MATCH_BYTES).alias("last"))).alias("all"))
-    known = repeated_ranges(long).join(everything, ["h1", "h2"], "full").select("h1", "h2", F.coalesce("all", "ranges").alias("ranges"))
+    known = repeated_ranges(named.where(F.col("n_bytes") >= MATCH_BYTES))
     cut = named.join(known, ["h1", "h2"], "left").select("doc_id", "n_bytes", F.arrow_udf(_cut, _CUT).asNondeterministic()("text", "ranges").alias("cut"))
     return cut.select("doc_id", "n_bytes", "cut.spans", "cut.kept")
 
 
 def repeat_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """What each document keeps once long repeated strings are removed."""
+    """What each document keeps once long repeated strings are removed: figures, a digest
+    of the bytes, and the text they spell."""
     cut = remove_repeats(read_text_table(spark, tables_dir, "documents"))
     removed = F.col("n_bytes") - F.octet_length("kept")
-    return cut.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+    spelled = F.make_valid_utf8(F.col("kept").cast("string"))
+    return cut.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"), spelled.alias("text"))

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import xxhash
 from pyspark.sql import functions as F
 
@@ -90,6 +92,43 @@ def test_long_repeats_go_byte_for_byte(spark):
         assert sum(s.last - s.first + 1 for s in row.spans) == len(gone)
 
 
+def test_sorted_suffixes_are_marked_by_their_neighbours_in_any_batches():
+    rows = [(1, 1), (1, 1), (1, 2), (2, 5), (3, 5), (3, 6), (3, 6), (3, 6), (4, 0)]
+    table = pa.table(
+        {"anchor": [a for a, _ in rows], "content": [c for _, c in rows], "whole": [False] * 8 + [True], "mixed": [False] * 9}
+    )
+    for size in range(1, 10):
+        marked = pa.Table.from_batches(repeats._scan(iter(table.to_batches(max_chunksize=size))))
+        assert marked["anchor"].to_pylist() == [a for a, _ in rows]
+        assert marked["whole"].to_pylist() == [True, True, False, False, False, True, True, True, True]
+        assert marked["mixed"].to_pylist() == [True, True, True, False, True, True, False, False, True]
+    assert not list(repeats._scan(iter([])))
+
+
+def test_levels_of_equal_size_merge_and_keep_their_marks(spark, tmp_path):
+    levels = repeats.SuffixLevels(str(tmp_path))
+    columns = "anchor long, content long, h1 long, h2 long, first long, last long"
+    for number in range(5):
+        levels.add(spark.createDataFrame([(7, 7, number, 0, 0, 0), (number, 0, number, 0, 9, 9)], columns))
+    assert [size for size, _ in levels.levels] == [4, 1]
+    assert levels.matches().where("whole").select("h1", "first").distinct().count() == 5
+
+
+def test_the_repeat_report_covers_every_document(spark, small_dir):
+    docs = spark.read.parquet(f"{small_dir}/documents.parquet")
+    report = repeats.repeat_report(spark, small_dir)
+    raw = {r.doc_id: (r.text or "").encode() for r in docs.collect()}
+    seen = Counter(t[i : i + 400] for t in raw.values() for i in range(len(t) - 399))
+    rows = report.collect()
+    assert len(rows) == docs.count()
+    for row in rows:
+        text = raw[row.doc_id]
+        gone = {j for i in range(len(text) - 399) if seen[text[i : i + 400]] > 1 for j in range(i, i + 400)}
+        kept = bytes(b for i, b in enumerate(text) if i not in gone)
+        assert (row.n_bytes, row.n_removed, row.kept_sha256) == (len(text), len(gone), hashlib.sha256(kept).hexdigest())
+        assert row.n_spans == sum(i - 1 not in gone for i in gone)
+
+
 def test_nearest_vectors_equal_a_full_comparison(spark):
     draw = np.random.default_rng(2)
     vectors = draw.normal(0, 0.2, (600, 8)).astype(np.float32)
