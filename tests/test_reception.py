@@ -6,7 +6,9 @@ import json
 
 import pytest
 
+from marquee.operators import reports
 from marquee.plans import reception
+from marquee.sources import read_movies, read_ratings, read_tags
 from tests.oracle import assert_same, rows_of_spark, rows_of_sql
 
 CASES = [
@@ -116,3 +118,28 @@ def test_export_genre_reports_round_trip(spark, mid_dir):
         assert [x["tags"] for x in records] == [list(r.tags) for r in rows]
         assert all(set(x) == {"title", "genres", "positive_count", "positive_percentage",
                               "negative_count", "negative_percentage", "tags"} for x in records)
+
+
+def _steps_above(plan: str, column: str) -> list[str]:
+    """Plan lines from the scan that reads ``column`` up to the root, nearest first."""
+    lines = plan.splitlines()
+    at = next(i for i, line in enumerate(lines) if "FileScan" in line and f"{column}#" in line)
+    depth, above = len(lines[at]) - len(lines[at].lstrip(" :+-*()0123456789")), []
+    for line in reversed(lines[:at]):
+        own = len(line) - len(line.lstrip(" :+-*()0123456789"))
+        if own < depth:
+            depth = own
+            above.append(line)
+    return above
+
+
+def test_a_few_titles_need_only_their_own_ratings(spark, mid_dir):
+    tables = [read(spark, mid_dir) for read in (read_movies, read_ratings, read_tags)]
+    whole = {r.title: r for r in reports.movie_report(*tables).collect()}
+    titles = [t for t, r in whole.items() if r.positive_count][:3] + ["No Such Title"]
+    for chosen in (titles, spark.createDataFrame([(t,) for t in titles], "title string")):
+        few = reports.movie_report(*tables, titles=chosen)
+        assert {r.title: r for r in few.collect()} == {t: whole[t] for t in titles[:3]}
+    plan = reports.movie_report(*tables, titles=titles)._jdf.queryExecution().sparkPlan().toString()
+    joins = [line for line in _steps_above(plan, "rating") if "Join" in line or "Aggregate" in line]
+    assert "BroadcastHashJoin" in joins[0] and "LeftSemi" in joins[0]
