@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -83,3 +85,19 @@ def test_tuning_without_later_ratings_chooses_nothing(spark):
     train = spark.createDataFrame([(1, 1, 4.0), (2, 1, 3.0)], "user_id long, movie_id long, rating double")
     measured, model = selection.tune_recommender(train, train.limit(0), train.limit(0), [2], [0.1])
     assert [tuple(r) for r in measured.collect()] == [(2, 0.1, 0, None, False, None, 0, None)] and model is None
+
+
+def test_more_iterations_leave_no_more_shuffled_files(spark):
+    ratings = spark.range(2000).selectExpr("id % 97 AS user_id", "id % 89 AS movie_id", "1.0D + id % 5 AS rating")
+    blocks = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def left(iterations: int) -> int:
+        before = blocks.getAllFiles().size()
+        recommend.fit_recommender(ratings, maxIter=iterations)
+        found = None
+        while found != (found := blocks.getAllFiles().size()):  # files go in the background
+            time.sleep(1)
+        return found - before
+
+    few = left(2)
+    assert left(9) <= few + 20
