@@ -50,6 +50,16 @@ def test_recommendations_from_watched_genres_are_the_best_of_all_candidates(spar
         assert r.score == pytest.approx(r.prediction * r.weight, rel=1e-9)
 
 
+def test_only_the_best_movies_are_described(spark, small_dir):
+    found = discovery.recommend_from_watched_genres(spark, small_dir)
+    lines = found._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    depth = [len(line) - len(line.lstrip(" :+-")) for line in lines]
+    ranking = max((i for i, line in enumerate(lines) if "Window [row_number" in line and "score" in line), key=depth.__getitem__)
+    end = next((i for i in range(ranking + 1, len(lines)) if depth[i] <= depth[ranking]), len(lines))
+    # The catalogue itself lists all its columns.
+    assert not any("title" in line for line in lines[ranking:end] if "Relation" not in line)
+
+
 def test_hit_rate_of_most_liked_movies_equals_plain_counting(spark, mid_dir):
     got = {r.method: r for r in discovery.recommendation_hit_rate(spark, mid_dir).collect()}
     assert got["model"].n_users == got["most_liked"].n_users and got["model"].n_recommended == got["most_liked"].n_recommended
