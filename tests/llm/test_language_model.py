@@ -7,10 +7,12 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from marquee.llm.language_model import document_scores, mixture_weights, score_texts
+from marquee.llm.tables import small_batches
 
 
 def plain_words(text: str | None) -> list[bytes]:
@@ -77,3 +79,14 @@ def test_nothing_to_learn_from(spark):
 def test_documents_that_were_held_out_are_likelier_than_by_word_counts(spark, mid_dir):
     found = document_scores(spark, mid_dir).where("held_out").agg(F.sum("score"), F.sum("base_score")).first()
     assert found[0] > found[1]
+
+
+def test_long_values_reach_python_in_small_batches(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.nbytes])], ["n"])
+
+    long_texts = spark.range(0, 20, 1, 1).selectExpr("repeat('x', 1000000) AS text")
+    with small_batches(spark):
+        found = [r.n for r in long_texts.mapInArrow(sizes, "n long").collect()]
+    assert sum(found) >= 20_000_000 and max(found) < 6_000_000
