@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import time
+import tracemalloc
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -111,3 +114,26 @@ def test_more_iterations_leave_no_more_shuffled_files(spark):
 
     few = left(2)
     assert left(9) <= few + 20
+
+
+def test_best_unseen_movies_are_found_without_scoring_all_at_once():
+    random = np.random.default_rng(3)
+    n, m = 600, 20_000
+    movies = random.random((m, 10), dtype=np.float32) * np.where(np.arange(m) % 50, 0.3, 1.0)[:, None].astype(np.float32)
+    movies[50] = movies[0]  # equal predictions, for which the lower id wins
+    vectors = random.random((n, 10), dtype=np.float32)
+    vectors[0] = 0
+    seen = [random.choice(m // 50, 20, replace=False) * 50 for _ in range(n)]
+    users = pd.DataFrame({"user_id": range(n), "seen": seen, "uf": list(vectors), "weight": 1.0})
+    tracemalloc.start()
+    found = recommend._score_cell(users, pd.DataFrame({"movie_id": range(m), "mf": list(movies)}), 5)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < n * m * 8  # one number for every user and movie
+    scores = (vectors.astype(float) @ movies.astype(float).T).astype(np.float32)
+    for user, own in found.groupby("user_id"):
+        scores[user, seen[user]] = -np.inf
+        best = np.argsort(-scores[user], kind="stable")[:5]
+        assert own["movie_id"].tolist() == best.tolist() and own["rank"].tolist() == [1, 2, 3, 4, 5]
+        assert own["prediction"].to_numpy() == pytest.approx(scores[user, best], rel=1e-6)
+    assert found["user_id"].nunique() == n
