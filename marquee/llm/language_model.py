@@ -31,6 +31,7 @@ from marquee.sources.storage import ensure_checkpoint_dir
 
 SLICE_WORDS = 1 << 19
 BLOCK_WORDS = 1 << 20
+BATCH_BYTES = 1 << 21  # that a task hands back at once, unless a single row is larger
 SCORED, COUNTED, SET_ASIDE = 0, 1, 2  # what a text is for
 _END = b""  # follows the last word of a text, and so stands before the next one
 _BUCKETS = 64
@@ -45,11 +46,27 @@ def _pack(values: np.ndarray) -> bytes:
     return np.ascontiguousarray(values.view(np.uint8).reshape(-1, values.itemsize).T).tobytes()
 
 
-def _unpack(packed: bytes, kind: type = np.uint64) -> np.ndarray:
+def _unpack(packed: bytes, kind: type | np.dtype = np.uint64) -> np.ndarray:
     size = np.dtype(kind).itemsize
     return np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(size, -1).T).view(kind).ravel()
 
 
+def _pack_counts(counts: np.ndarray) -> bytes:
+    """Counts in as few bytes as the largest needs, whose number comes first."""
+    kind = np.min_scalar_type(counts.max(initial=0))
+    return bytes([kind.itemsize]) + _pack(counts.astype(kind))
+
+
+def _unpack_counts(packed: bytes) -> np.ndarray:
+    return _unpack(packed[1:], np.dtype(f"u{packed[0]}"))
+
+
+def _in_batches(table: pa.Table) -> list[pa.RecordBatch]:
+    """The table's rows in small batches.  Executors keep memory of the size of the largest
+    batch outside their heap."""
+    return table.to_batches(max_chunksize=max(1, len(table) * BATCH_BYTES // max(1, table.nbytes)))
+
+
 class _WordHashes(dict):
     """Even 64-bit hashes of words."""
 
@@ -121,7 +138,7 @@ def _requests(n_blocks: int):
                 block = (keys >> np.uint64(32)) * np.uint64(n_blocks) >> np.uint64(32)
                 cuts = [0, *(np.flatnonzero(np.diff(block)) + 1).tolist(), len(keys)]
                 parts = list(zip(cuts, cuts[1:]))
-                yield pa.RecordBatch.from_arrays(
+                requests = pa.Table.from_arrays(
                     [
                         pa.array([int(block[a]) for a, _ in parts], pa.int64()),
                         pa.array([number] * len(parts), pa.int64()),
@@ -131,6 +148,7 @@ def _requests(n_blocks: int):
                     ],
                     ["block", "slice", "purpose", "keys", "counts"],
                 )
+                yield from _in_batches(requests)
 
     return ask
 
@@ -140,22 +158,24 @@ def _answers(asked: pa.Table) -> pa.Table:
     parts = [_unpack(k.as_py()) for k in asked["keys"]]
     keys, at = np.unique(np.concatenate(parts), return_inverse=True)
     cuts = np.cumsum([0, *map(len, parts)])
+    del parts
     totals = {COUNTED: np.zeros(len(keys), np.uint64), SET_ASIDE: np.zeros(len(keys), np.uint64)}
     for a, b, purpose, counts in zip(cuts, cuts[1:], asked["purpose"].to_pylist(), asked["counts"]):
         if purpose in totals:
             totals[purpose][at[a:b]] += _unpack(counts.as_py(), np.uint32)
     learned = int(((totals[COUNTED] + totals[SET_ASIDE] > 0) & (keys % np.uint64(2) == 0)).sum())
-    replies = [pa.array([_pack(t[at[a:b]]) for a, b in zip(cuts, cuts[1:])], pa.binary()) for t in totals.values()]
-    words = pa.array([learned, *[0] * (len(parts) - 1)], pa.int64())
-    return pa.Table.from_arrays(
+    replies = [pa.array([_pack_counts(t[at[a:b]]) for a, b in zip(cuts, cuts[1:])], pa.binary()) for t in totals.values()]
+    words = pa.array([learned, *[0] * (len(cuts) - 2)], pa.int64())
+    answers = pa.Table.from_arrays(
         [asked["slice"], asked["block"], asked["purpose"], *replies, words], ["slice", "block", "purpose", "counted", "set_aside", "new_words"]
     )
+    return pa.Table.from_batches(_in_batches(answers), answers.schema)
 
 
 def _counts(answers: pa.Table, *purposes: str) -> np.ndarray:
     """The counts of a slice's keys, in their order."""
     rows = answers.sort_by("block")
-    return sum(np.concatenate([_unpack(x.as_py()) for x in rows[p]]).astype(float) for p in purposes)
+    return sum(np.concatenate([_unpack_counts(x.as_py()) for x in rows[p]]).astype(float) for p in purposes)
 
 
 def _bucket(seen: np.ndarray) -> np.ndarray:

@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from marquee.llm.language_model import document_scores, mixture_weights, score_texts
+from marquee.llm.language_model import BATCH_BYTES, COUNTED, _answers, _pack, _pack_counts, _unpack_counts, document_scores, mixture_weights, score_texts
 from marquee.llm.tables import small_batches
 
 
@@ -90,3 +90,19 @@ def test_long_values_reach_python_in_small_batches(spark):
     with small_batches(spark):
         found = [r.n for r in long_texts.mapInArrow(sizes, "n long").collect()]
     assert sum(found) >= 20_000_000 and max(found) < 6_000_000
+
+
+def test_tasks_hand_back_long_values_in_small_batches():
+    n, keys = 40, np.arange(200_000, dtype=np.uint64)
+    packed = [_pack(keys + np.uint64(i)) for i in range(n)], [_pack(np.ones(len(keys), np.uint32))] * n
+    asked = pa.table([range(n), [0] * n, [COUNTED] * n, *packed], ["slice", "block", "purpose", "keys", "counts"])
+    answered = _answers(asked)
+    assert answered.num_rows == n and answered.nbytes > 5 * BATCH_BYTES
+    assert max(batch.nbytes for batch in answered.to_batches()) <= BATCH_BYTES
+
+
+def test_counts_take_no_more_bytes_than_they_need():
+    for most, size in ((0, 1), (255, 1), (256, 2), (70_000, 4), (2**40, 8)):
+        counts = np.array([1, most, 0], np.uint64)
+        packed = _pack_counts(counts)
+        assert len(packed) == 1 + 3 * size and _unpack_counts(packed).tolist() == counts.tolist()
