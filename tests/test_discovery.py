@@ -104,13 +104,17 @@ def test_more_iterations_leave_no_more_shuffled_files(spark):
     ratings = spark.range(2000).selectExpr("id % 97 AS user_id", "id % 89 AS movie_id", "1.0D + id % 5 AS rating")
     blocks = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
 
-    def left(iterations: int) -> int:
-        before = blocks.getAllFiles().size()
-        recommend.fit_recommender(ratings, maxIter=iterations)
+    def settled() -> int:
         found = None
         while found != (found := blocks.getAllFiles().size()):  # files go in the background
             time.sleep(1)
-        return found - before
+        return found
+
+    def left(iterations: int) -> int:
+        spark._jvm.System.gc()  # so that files of earlier jobs go before the count
+        before = settled()
+        recommend.fit_recommender(ratings, maxIter=iterations)
+        return settled() - before
 
     few = left(2)
     assert left(9) <= few + 20
