@@ -80,11 +80,37 @@ spark.stop()
 """
 
 
-def test_hot_keys_are_collapsed_before_shuffles(tmp_path):
-    log_dir = tmp_path / "events"
+TRAINING = r"""
+import sys
+from pyspark.sql import SparkSession
+
+log_dir, users = sys.argv[1], int(sys.argv[2])
+spark = (
+    SparkSession.builder.master("local[4]")
+    .config("spark.ui.enabled", "false")
+    .config("spark.eventLog.enabled", "true")
+    .config("spark.eventLog.dir", log_dir)
+    .config("spark.eventLog.compress", "false")
+    .config("spark.checkpoint.dir", log_dir + "/../checkpoints")
+    .getOrCreate()
+)
+from marquee.operators import recommend
+
+# Made-up ratings: everyone rates movie 0 and one of a hundred others.
+ratings = spark.range(0, 2 * users, 1, 8).selectExpr(
+    "id div 2 AS user_id", "if(id % 2 = 0, 0, 1 + id div 2 % 100) AS movie_id", "1.0D + id % 7 % 5 AS rating"
+)
+recommend.fit_recommender(ratings, maxIter=2)
+spark.stop()
+"""
+
+
+def _shuffle_reads(script: str, folder: Path, size: int, metrics: tuple[str, ...]) -> list[tuple[int, int]]:
+    """What each task of ``script`` read from shuffles, the sum of ``metrics``, and its stage."""
+    log_dir = folder / "events"
     log_dir.mkdir()
     done = subprocess.run(
-        [sys.executable, "-c", SCRIPT, str(log_dir), str(ROWS)],
+        [sys.executable, "-c", script, str(log_dir), str(size)],
         capture_output=True,
         text=True,
         timeout=900,
@@ -104,12 +130,23 @@ def test_hot_keys_are_collapsed_before_shuffles(tmp_path):
                 event = json.loads(line)
                 if event.get("Event") != "SparkListenerTaskEnd":
                     continue
-                metrics = event.get("Task Metrics") or {}
-                shuffle = metrics.get("Shuffle Read Metrics") or {}
-                reads.append((shuffle.get("Total Records Read", 0), event.get("Stage ID")))
+                shuffle = (event.get("Task Metrics") or {}).get("Shuffle Read Metrics") or {}
+                reads.append((sum(shuffle.get(metric, 0) for metric in metrics), event.get("Stage ID")))
     assert reads and max(reads)[0] > 0
+    return reads
+
+
+def test_hot_keys_are_collapsed_before_shuffles(tmp_path):
+    reads = _shuffle_reads(SCRIPT, tmp_path, ROWS, ("Total Records Read",))
     # A hot key holds ROWS / 3 = 30,000 rows, an even share of the rows over 32
     # shuffle partitions is about 2,800; the largest shuffle task stays near the
     # even share, far below a hot key.
     most, stage = max(reads)
     assert most < ROWS / 3 / 4, (most, stage)
+
+
+def test_training_never_gathers_the_factors_of_a_movies_raters(tmp_path):
+    raters = 100_000
+    reads = _shuffle_reads(TRAINING, tmp_path, raters, ("Local Bytes Read", "Remote Bytes Read"))
+    most, stage = max(reads)
+    assert most < raters * 10 * 4 / 4, (most, stage)  # ten FLOAT factors for each rater
