@@ -114,6 +114,13 @@ def test_levels_of_equal_size_merge_and_keep_their_marks(spark, tmp_path):
     assert levels.matches().where("whole").select("h1", "first").distinct().count() == 5
 
 
+def test_texts_are_cut_without_handing_them_to_python(spark):
+    docs = spark.createDataFrame([(1, "a" * 900), (2, "short")], "doc_id long, text string")
+    plan = repeats.remove_repeats(docs)._jdf.queryExecution().optimizedPlan().toString()
+    handed = [line for line in plan.splitlines() if "ArrowEvalPython" in line]
+    assert handed and not any("text#" in line for line in handed)
+
+
 def test_the_repeat_report_covers_every_document(spark, small_dir):
     docs = spark.read.parquet(f"{small_dir}/documents.parquet")
     report = repeats.repeat_report(spark, small_dir)
